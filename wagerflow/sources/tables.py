@@ -47,10 +47,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The table at ``path`` read with ``schema``, or None when there is none."""
+def read_existing(
+    spark: SparkSession, path: str, schema: StructType | None = None
+) -> DataFrame | None:
+    """The table at ``path`` (read with ``schema`` if given), or None when there is none."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return reader.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
