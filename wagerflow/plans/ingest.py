@@ -93,7 +93,7 @@ SELECT *, list_filter([
     CASE WHEN user_id IS NULL THEN 'user_id' END,
     CASE WHEN game_id IS NULL THEN 'game_id' END,
     CASE WHEN stake_amount IS NULL THEN 'stake_amount' END,
-    CASE WHEN odds IS NULL THEN 'odds' END], x -> x IS NOT NULL) AS violations
+    CASE WHEN odds IS NULL THEN 'odds' END], lambda x: x IS NOT NULL) AS violations
 FROM live_bets
 WHERE event_ts IS NULL OR bet_id IS NULL OR user_id IS NULL OR game_id IS NULL
    OR stake_amount IS NULL OR odds IS NULL

@@ -67,7 +67,7 @@ WITH c AS (
   FROM live_bets
 ), f AS (
   SELECT list_filter([CASE WHEN recent = 0 THEN 'no_recent_data' END,
-                      CASE WHEN null_keys > 0 THEN 'null_keys' END], x -> x IS NOT NULL) AS findings
+                      CASE WHEN null_keys > 0 THEN 'null_keys' END], lambda x: x IS NOT NULL) AS findings
   FROM c
 )
 SELECT TIMESTAMPTZ '2024-01-30 23:30:00+00' AS ts,
@@ -105,7 +105,7 @@ WITH latest AS (
 SELECT ts,
        '*DQ WARNING*: status=' || coalesce(status, 'None') || ', findings=' ||
        CASE WHEN findings IS NULL THEN 'None'
-            ELSE '[' || array_to_string(list_transform(findings, x -> '''' || x || ''''), ', ') || ']'
+            ELSE '[' || array_to_string(list_transform(findings, lambda x: '''' || x || ''''), ', ') || ']'
        END AS message
 FROM latest
 WHERE status IS DISTINCT FROM 'OK'
