@@ -133,7 +133,7 @@ WITH valid AS (
          CASE WHEN embedding IS NULL OR len(embedding) <> len(qv)
                    OR len(list_filter(embedding, lambda x: x IS NULL)) > 0
                    OR list_sum(list_transform(embedding, lambda x: x * x)) = 0 THEN NULL
-              ELSE 1 - list_dot_product(embedding, qv)
+              ELSE 1 - list_sum(list_transform(list_zip(embedding, qv), lambda p: p[1] * p[2]))
                        / (sqrt(list_sum(list_transform(embedding, lambda x: x * x)))
                           * sqrt(list_sum(list_transform(qv, lambda x: x * x)))) END AS distance
   FROM docs_index, q
