@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_NUMBER_TYPE = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+NUMBER_TYPE = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 # ISO-8601 date with optional time, fraction and zone; groups: date, hour,
 # minute, second, fraction, zone.
@@ -68,7 +68,7 @@ def is_json_null(value: Column) -> Column:
 
 
 def is_number(value: Column) -> Column:
-    return F.coalesce(json_type(value).rlike(_NUMBER_TYPE), F.lit(False))
+    return F.coalesce(json_type(value).rlike(NUMBER_TYPE), F.lit(False))
 
 
 def is_string(value: Column) -> Column:

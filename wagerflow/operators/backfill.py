@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagerflow.functions import json as J
+from wagerflow.operators.ingest import rows_where, stage_fields
 from wagerflow.schemas import LANDING_COLUMNS, LANDING_SCHEMA, REQUIRED_COLUMNS
 
 UNKNOWN_KEY = "unknown_key"
@@ -38,40 +39,46 @@ def select_lines(lines: DataFrame, pattern: str) -> DataFrame:
     )
 
 
+def _f(key: str) -> Column:
+    return F.col(f"_f_{key}")
+
+
+def _t(key: str) -> Column:
+    return F.col(f"_t_{key}")
+
+
 def _value(key: str) -> Column:
-    raw = J.field(F.col(_V), key)
-    kind = _TYPES[key]
+    """The staged value of ``key`` converted to its landing column type; null if it cannot be."""
+    raw, kind, json_kind = _f(key), _TYPES[key], _t(key)
+    is_string = json_kind == F.lit("STRING")
+    is_number = json_kind.rlike(J.NUMBER_TYPE)
     if kind == "timestamp":
-        return F.when(J.is_string(raw), J.iso_timestamp(J.as_text(raw), require_time=True))
-    if kind.startswith("decimal"):
-        return J.as_number(raw, kind)
-    if kind == "double":
-        return J.as_number(raw, "double")
+        return F.when(is_string, J.iso_timestamp(J.as_text(raw), require_time=True))
+    if kind.startswith("decimal") or kind == "double":
+        return F.when(is_number, F.try_variant_get(raw, "$", kind)).when(
+            is_string, J.as_text(raw).try_cast(kind)
+        )
     # Text columns take any JSON scalar as its text.
-    scalar = J.is_string(raw) | J.is_number(raw) | J.json_type(raw).isin("BOOLEAN")
-    return F.when(scalar, J.as_text(raw))
+    return F.when(is_string | is_number | (json_kind == F.lit("BOOLEAN")), J.as_text(raw))
 
 
 def _convertible(key: str) -> Column:
-    raw = J.field(F.col(_V), key)
-    return raw.isNull() | J.is_json_null(raw) | _value(key).isNotNull()
+    return _f(key).isNull() | (_t(key) == F.lit("VOID")) | _value(key).isNotNull()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """All line columns plus ``reason`` (null when the line loads) and the 13 landing columns."""
     J.enable_duplicate_keys(lines.sparkSession)
-    variant, ok = J.parse_strict(F.col("line"))
-    staged = lines.withColumn(_V, variant).withColumn("_ok", ok)
+    staged = stage_fields(lines, F.col("line"), LANDING_COLUMNS, LANDING_COLUMNS)
     keys = F.json_object_keys(F.col("line"))
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(c) for c in LANDING_COLUMNS]))) > 0
-    required = [J.field(F.col(_V), k) for k in REQUIRED_COLUMNS]
     reason = (
-        F.when(~F.col("_ok"), F.lit(MALFORMED_JSON))
-        .when(~J.is_object(F.col(_V)), F.lit(NOT_AN_OBJECT))
+        F.when(~F.col("_json_ok"), F.lit(MALFORMED_JSON))
+        .when(~F.col("_is_object"), F.lit(NOT_AN_OBJECT))
         .when(unknown, F.lit(UNKNOWN_KEY))
-        .when(_any([r.isNull() for r in required]), F.lit(MISSING_REQUIRED))
-        .when(_any([J.is_json_null(r) for r in required]), F.lit(NULL_REQUIRED))
-        .when(~_all([_convertible(k) for k in LANDING_COLUMNS]), F.lit(BAD_TYPE))
+        .when(_any([_f(k).isNull() for k in REQUIRED_COLUMNS]), F.lit(MISSING_REQUIRED))
+        .when(_any([_t(k) == F.lit("VOID") for k in REQUIRED_COLUMNS]), F.lit(NULL_REQUIRED))
+        .when(~_all([F.coalesce(_convertible(k), F.lit(False)) for k in LANDING_COLUMNS]), F.lit(BAD_TYPE))
     )
     with_reason = staged.withColumn("reason", reason)
     return with_reason.select(
@@ -96,10 +103,10 @@ def _any(conds: list[Column]) -> Column:
 def backfill_problems(lines: DataFrame, pattern: str = "backfill/*.json") -> DataFrame:
     """Every selected non-blank line that would fail the load, with its reason."""
     parsed = parse_lines(select_lines(lines, pattern))
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    return rows_where(parsed, F.col("reason").isNotNull(), ["file_name", "line_no", "reason"])
 
 
 def backfill_rows(lines: DataFrame, pattern: str = "backfill/*.json") -> DataFrame:
     """The landing rows of the selected lines (valid lines only)."""
     parsed = parse_lines(select_lines(lines, pattern))
-    return parsed.where(F.col("reason").isNull()).select(*LANDING_COLUMNS)
+    return rows_where(parsed, F.col("reason").isNull(), LANDING_COLUMNS)

@@ -35,44 +35,75 @@ BAD_TYPE = "bad_type"
 REASONS = [INVALID_UTF8, MALFORMED_JSON, NOT_AN_OBJECT, MISSING_REQUIRED, NULL_REQUIRED, BAD_TYPE]
 
 _V = "_v"
+_MESSAGE_KEYS = [
+    "event_ts", "bet_id", "user_id", "game_id", "sport", "country", "channel",
+    "stake_amount", "odds", "payout", "status", "ingest_id", "load_ts",
+]
+# Keys whose JSON type decides how they are read.
+_TYPED_KEYS = ["event_ts", "stake_amount", "odds", "payout", "load_ts"]
 
 
 def _f(key: str) -> Column:
-    return J.field(F.col(_V), key)
+    """The staged variant of ``key``: SQL null when absent, variant null for JSON null."""
+    return F.col(f"_f_{key}")
+
+
+def _t(key: str) -> Column:
+    """The staged JSON type name of ``key`` (``VOID`` for JSON null)."""
+    return F.col(f"_t_{key}")
 
 
 def _present(key: str) -> Column:
     return _f(key).isNotNull()
 
 
-def _event_ts(as_of: Column) -> tuple[Column, Column]:
-    """(timestamp, type_ok) for the event_ts key.
+def _is_null(key: str) -> Column:
+    return F.coalesce(_t(key) == F.lit("VOID"), F.lit(False))
 
-    Numbers are epoch seconds (out-of-range values, such as milliseconds,
-    fall back to ``as_of``); strings must be ISO date-times with a full date;
-    absent means ``as_of``.
-    """
-    raw = _f("event_ts")
-    from_number = F.coalesce(J.epoch_timestamp(J.as_number(raw, "decimal(38,9)")), as_of)
-    from_text = J.iso_timestamp(J.as_text(raw))
-    value = (
-        F.when(raw.isNull(), as_of)
-        .when(J.is_number(raw), from_number)
-        .when(J.is_string(raw), from_text)
+
+def _is_number(key: str) -> Column:
+    return F.coalesce(_t(key).rlike(J.NUMBER_TYPE), F.lit(False))
+
+
+def _is_string(key: str) -> Column:
+    return F.coalesce(_t(key) == F.lit("STRING"), F.lit(False))
+
+
+def _number(key: str, type_name: str) -> Column:
+    """A JSON number or numeric string as ``type_name``; null otherwise."""
+    return F.when(_is_number(key), F.try_variant_get(_f(key), "$", type_name)).when(
+        _is_string(key), J.as_text(_f(key)).try_cast(type_name)
     )
-    type_ok = raw.isNull() | J.is_json_null(raw) | J.is_number(raw) | from_text.isNotNull()
-    return value, type_ok
 
 
-def _optional_ts(key: str, as_of: Column) -> Column:
-    raw = _f(key)
+def _timestamp(key: str, fallback: Column | None) -> Column:
+    """Epoch seconds or ISO text as a timestamp; ``fallback`` when absent or out of range."""
+    from_number = J.epoch_timestamp(_number(key, "decimal(38,9)"))
+    if fallback is not None:
+        from_number = F.coalesce(from_number, fallback)
     return (
-        F.when(raw.isNull(), as_of)
-        .when(J.is_number(raw), J.epoch_timestamp(J.as_number(raw, "decimal(38,9)")))
-        .when(J.is_string(raw), J.iso_timestamp(J.as_text(raw)))
+        F.when(~_present(key), fallback)
+        .when(_is_number(key), from_number)
+        .when(_is_string(key), J.iso_timestamp(J.as_text(_f(key))))
     )
 
 
+def stage_fields(df: DataFrame, text: Column, keys: list[str], typed_keys: list[str]) -> DataFrame:
+    """Parse ``text`` once and extract each key and its JSON type once per row.
+
+    Later expressions read these columns; Spark keeps the stages apart
+    instead of repeating the extraction inside every branch.
+    """
+    variant, json_ok = J.parse_strict(text)
+    staged = df.withColumn("_text", text).withColumn(_V, variant).withColumn("_json_ok", json_ok)
+    staged = staged.select(
+        "*",
+        J.is_object(F.col(_V)).alias("_is_object"),
+        *[J.field(F.col(_V), k).alias(f"_f_{k}") for k in keys],
+    )
+    return staged.select("*", *[J.json_type(_f(k)).alias(f"_t_{k}") for k in typed_keys])
+
+
 def parse_messages(messages: DataFrame, as_of=None, payload_col: str = "value") -> DataFrame:
     """All input columns plus ``reason`` (null when accepted) and the 13 landing columns.
 
@@ -82,23 +113,25 @@ def parse_messages(messages: DataFrame, as_of=None, payload_col: str = "value")
     J.enable_duplicate_keys(messages.sparkSession)
     now = ts_lit(as_of)
     now_seconds = F.lit(str(epoch_seconds(to_utc(as_of))))
-    text = F.col(payload_col).cast("string")
-    variant, json_ok = J.parse_strict(text)
-
-    staged = messages.withColumn("_text", text).withColumn(_V, variant).withColumn("_json_ok", json_ok)
+    staged = stage_fields(
+        messages, F.col(payload_col).cast("string"), _MESSAGE_KEYS, _TYPED_KEYS
+    )
 
-    stake_num = J.as_number(_f("stake_amount"), "double")
-    odds_num = J.as_number(_f("odds"), "double")
-    stake_dec = J.as_number(_f("stake_amount"), "decimal(38,9)")
-    event_ts, event_ts_ok = _event_ts(now)
+    stake_dec = _number("stake_amount", "decimal(38,9)")
+    stake_num = _number("stake_amount", "double")
+    odds_num = _number("odds", "double")
+    event_ts = _timestamp("event_ts", now)
+    event_ts_ok = ~_present("event_ts") | _is_null("event_ts") | _is_number("event_ts") | (
+        _is_string("event_ts") & J.iso_timestamp(J.as_text(_f("event_ts"))).isNotNull()
+    )
 
     reason = (
         F.when(~F.is_valid_utf8(F.col("_text")), F.lit(INVALID_UTF8))
         .when(~F.col("_json_ok"), F.lit(MALFORMED_JSON))
-        .when(~J.is_object(F.col(_V)), F.lit(NOT_AN_OBJECT))
+        .when(~F.col("_is_object"), F.lit(NOT_AN_OBJECT))
         .when(~_all([_present(k) for k in REQUIRED_MESSAGE_KEYS]), F.lit(MISSING_REQUIRED))
         .when(
-            _any([J.is_json_null(_f(k)) for k in REQUIRED_MESSAGE_KEYS + ["event_ts"]]),
+            _any([_is_json_null(k) for k in REQUIRED_MESSAGE_KEYS + ["event_ts"]]),
             F.lit(NULL_REQUIRED),
         )
         .when(
@@ -113,7 +146,7 @@ def parse_messages(messages: DataFrame, as_of=None, payload_col: str = "value")
     bet_id = J.as_text(_f("bet_id"))
     derived_payout = (stake_num * odds_num).try_cast(MONEY)
     payout = F.when(~_present("payout"), derived_payout).otherwise(
-        J.as_number(_f("payout"), "decimal(38,9)")
+        _number("payout", "decimal(38,9)")
     )
     ingest_id = F.when(
         ~_present("ingest_id"), F.concat(bet_id, F.lit(":"), now_seconds)
@@ -132,7 +165,7 @@ def parse_messages(messages: DataFrame, as_of=None, payload_col: str = "value")
         "payout": payout,
         "status": text_or_default("status"),
         "ingest_id": ingest_id,
-        "load_ts": _optional_ts("load_ts", now),
+        "load_ts": _timestamp("load_ts", now),
     }
     with_reason = staged.withColumn("reason", reason)
     accepted = F.col("reason").isNull()
@@ -143,6 +176,13 @@ def parse_messages(messages: DataFrame, as_of=None, payload_col: str = "value")
     )
 
 
+def _is_json_null(key: str) -> Column:
+    # Required keys are not type-staged; a JSON null is a variant null.
+    if key in _TYPED_KEYS:
+        return _is_null(key)
+    return J.is_json_null(_f(key))
+
+
 def _all(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:
@@ -157,19 +197,30 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
+def rows_where(parsed: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows meeting ``condition``, as a generator rather than a filter.
+
+    Each message yields zero or one row. Written as ``inline`` of a
+    zero-or-one-element array, the selection cannot be pushed below the
+    parse by the optimizer, which would otherwise inline the whole parse into
+    a filter next to the scan and evaluate it there again per reference.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return parsed.select(F.inline(F.when(condition, F.array(row))))
+
+
 def accepted_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Landing rows of accepted messages, optionally led by some message columns."""
-    return parsed.where(F.col("reason").isNull()).select(*(keep or []), *LANDING_COLUMNS)
+    return rows_where(parsed, F.col("reason").isNull(), [*(keep or []), *LANDING_COLUMNS])
 
 
 def rejected_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(*keep, "reason")
+    return rows_where(parsed, F.col("reason").isNotNull(), [*keep, "reason"])
 
 
 def reject_reason_counts(parsed: DataFrame) -> DataFrame:
     """Rejected messages per UTC publish day and reason."""
-    return (
-        parsed.where(F.col("reason").isNotNull())
-        .groupBy(utc_date(F.col("publish_ts")).alias("publish_date"), "reason")
-        .agg(F.count(F.lit(1)).alias("messages"))
+    rejected = rejected_rows(parsed, ["publish_ts"])
+    return rejected.groupBy(utc_date(F.col("publish_ts")).alias("publish_date"), "reason").agg(
+        F.count(F.lit(1)).alias("messages")
     )

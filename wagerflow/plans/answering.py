@@ -16,7 +16,7 @@ from wagerflow.operators import answers, retrieval
 from wagerflow.plans import REPORT_TIME
 from wagerflow.schemas import CACHE_SCHEMA, INDEX_SCHEMA
 from wagerflow.sources.storage import new_folder, shared_root
-from wagerflow.sources.tables import append, append_cache, read_table
+from wagerflow.sources.tables import append, append_cache, read_table, spread
 
 
 def default_embedder() -> Embedder:
@@ -280,7 +280,7 @@ def index_documents(
     index_path: str | None = None,
 ) -> DataFrame:
     """Embed the stored documents into index rows, write the index table and read it back."""
-    docs = read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull())
+    docs = spread(read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull()))
     rows = docs.select(
         F.col("text").alias("content"),
         F.concat(F.lit("docs://"), F.col("source"), F.lit("/"), F.col("doc_id").cast("string")).alias("source_uri"),

@@ -11,7 +11,7 @@ from wagerflow.operators import backfill, dedupe, ingest, quality
 from wagerflow.plans import REPORT_TIME
 from wagerflow.schemas import LANDING_COLUMNS, LOAD_BATCH, STORED_LANDING_SCHEMA
 from wagerflow.sources.storage import new_folder
-from wagerflow.sources.tables import read_existing, read_table, rewrite_by_day, write_landing
+from wagerflow.sources.tables import read_existing, read_table, rewrite_by_day, spread, write_landing
 
 
 class BackfillRejected(ValueError):
@@ -19,7 +19,7 @@ class BackfillRejected(ValueError):
 
 
 def _parsed_messages(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    return ingest.parse_messages(read_table(spark, tables_dir, "bet_messages"), as_of)
+    return ingest.parse_messages(spread(read_table(spark, tables_dir, "bet_messages")), as_of)
 
 
 def parse_and_validate(spark: SparkSession, tables_dir: str, as_of=REPORT_TIME) -> DataFrame:
@@ -121,7 +121,7 @@ def backfill_validation(
     spark: SparkSession, tables_dir: str, pattern: str = "backfill/*.json"
 ) -> DataFrame:
     """Every line of the selected export files that would make the backfill fail."""
-    return backfill.backfill_problems(read_table(spark, tables_dir, "backfill_lines"), pattern)
+    return backfill.backfill_problems(spread(read_table(spark, tables_dir, "backfill_lines")), pattern)
 
 
 def load_backfill(lines: DataFrame, landing_path: str, pattern: str = "backfill/*.json") -> str:
@@ -150,7 +150,7 @@ def backfill_bets(
     """
     path = landing_path or new_folder(spark, "live_bets")
     try:
-        load_id = load_backfill(read_table(spark, tables_dir, "backfill_lines"), path, pattern)
+        load_id = load_backfill(spread(read_table(spark, tables_dir, "backfill_lines")), path, pattern)
     except BackfillRejected:
         return spark.createDataFrame([], STORED_LANDING_SCHEMA).select(*LANDING_COLUMNS)
     stored = read_existing(spark, path, STORED_LANDING_SCHEMA)

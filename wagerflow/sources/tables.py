@@ -142,3 +142,17 @@ def append_dq_log(report: DataFrame, path: str) -> None:
 
 def append_cache(rows: DataFrame, path: str) -> None:
     append(rows.select(*CACHE_COLUMNS), path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy narrow work, if the scan gave too few splits.
+
+    A small file with one row group reads as one partition, which would run a
+    per-row parse on a single core. Large inputs already have at least as
+    many splits as the cluster has cores and are left as they are, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
