@@ -86,11 +86,23 @@ def expected_event_ts(doc):
     return AS_OF.replace(tzinfo=None)
 
 
+def _money(value):
+    """A number or numeric string as decimal(38,9); None when it is neither or too large."""
+    if value is None or isinstance(value, bool) or not isinstance(value, (int, float, str)):
+        return None
+    try:
+        amount = Decimal(value.strip() if isinstance(value, str) else repr(value))
+        if not amount.is_finite() or abs(amount) >= Decimal(10) ** 29:
+            return None
+        return amount.quantize(Decimal("1e-9"), ROUND_HALF_UP)
+    except ArithmeticError:
+        return None
+
+
 def expected_payout(doc):
     if "payout" in doc:
-        return None if doc["payout"] is None else Decimal(str(doc["payout"])).quantize(Decimal("1e-9"))
-    product = float(doc["stake_amount"]) * float(doc["odds"])
-    return Decimal(repr(product)).quantize(Decimal("1e-9"), ROUND_HALF_UP)
+        return _money(doc["payout"])
+    return _money(float(doc["stake_amount"]) * float(doc["odds"]))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
