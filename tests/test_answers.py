@@ -14,7 +14,7 @@ from wagerflow.functions.models import ExtractiveGenerator, HashingEmbedder
 from wagerflow.functions.text import strip_whitespace, truncate_sentences
 from wagerflow.operators import answers, retrieval
 from wagerflow.plans import answering
-from wagerflow.schemas import CACHE_SCHEMA, INDEX_SCHEMA
+from wagerflow.schemas import INDEX_SCHEMA
 
 AS_OF = dt.datetime(2024, 1, 30, 23, 30, tzinfo=dt.timezone.utc)
 
@@ -93,11 +93,23 @@ def test_retrieve_batch_agrees_with_top_k(spark):
         assert [r.source for r in single] == [c.source for c in batch[v.question_id]]
 
 
-def test_ann_cells_laws(spark):
-    cells = answering.ann_cells(spark, sf_dir("sf0.01"), k=8).collect()
-    valid = answering.valid_index_rows(spark, sf_dir("sf0.01")).count()
-    assert sum(c.members for c in cells) == valid
-    assert len(cells) <= 8
+@pytest.mark.parametrize("k", [8, 32])
+def test_ann_cells_laws(spark, k):
+    index = spark.read.parquet(f"{sf_dir('sf0.01')}/docs_index.parquet")
+    assigned = retrieval.assign_cells(index, k)
+    cells = retrieval.cell_table(assigned).collect()
+    valid = retrieval.valid_index_rows(index).count()
+    assert sum(c.members for c in cells) == valid and len(cells) <= k
+    centroids = {c.cell_id: np.asarray(c.centroid) for c in cells}
+    members = {}
+    for row in assigned.select("cell_id", "unit").collect():
+        members.setdefault(row.cell_id, []).append(np.asarray(row.unit))
+    for cell_id, vectors in members.items():
+        assert np.allclose(np.mean(vectors, axis=0), centroids[cell_id], atol=1e-9)
+        for v in vectors:
+            own = np.linalg.norm(v - centroids[cell_id])
+            nearest = min(np.linalg.norm(v - c) for c in centroids.values())
+            assert own <= nearest + 1e-6
 
 
 def test_ann_recall(spark):

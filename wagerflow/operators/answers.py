@@ -26,7 +26,7 @@ from wagerflow.functions.models import Embedder, Generator
 from wagerflow.functions.text import numbered_citations, strip_whitespace, truncate_sentences
 from wagerflow.functions.time import ts_lit
 from wagerflow.operators import reports, retrieval
-from wagerflow.schemas import CACHE_COLUMNS, CONTEXT_TYPE, FACTS_TYPE
+from wagerflow.schemas import CACHE_COLUMNS, CONTEXT_TYPE
 
 MAX_QUESTION_CHARS = 2000
 MISSING_QUESTION = "Missing question"
