@@ -27,6 +27,9 @@ _ISO_DATE_TIME = (
     "(Z|z|[+-]\\d{2}(?::?\\d{2})?)?$"
 )
 
+# Full date-time with seconds and an explicit zone.
+_ISO_WITH_ZONE = "^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:?\\d{2})$"
+
 # Epoch seconds that map to years 1 to 9999.
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300800
@@ -121,7 +124,11 @@ def iso_timestamp(text: Column, require_time: bool = False) -> Column:
         group(5),
         offset,
     )
-    return F.when(text.rlike(pattern), canonical.try_cast("timestamp"))
+    # Fast path: a full date-time with an explicit zone casts as it is, and
+    # an explicit offset makes the cast independent of the session zone.
+    return F.when(text.rlike(_ISO_WITH_ZONE), text.try_cast("timestamp")).when(
+        text.rlike(pattern), canonical.try_cast("timestamp")
+    )
 
 
 def epoch_timestamp(seconds: Column) -> Column:
