@@ -26,6 +26,7 @@ SQL_CASES = [
     (quality_jobs.dq_alert_messages, quality_jobs.DQ_ALERT_MESSAGES_SQL),
     (quality_jobs.snapshot_daily_partition, quality_jobs.SNAPSHOT_SQL),
     (quality_jobs.snapshot_if_absent, quality_jobs.SNAPSHOT_SQL),
+    (quality_jobs.redeliveries_by_day, quality_jobs.REDELIVERIES_BY_DAY_SQL),
     (ingest_jobs.dedupe_by_ingest_id, ingest_jobs.DEDUPE_BY_INGEST_ID_SQL),
     (ingest_jobs.dedupe_by_bet_id, ingest_jobs.DEDUPE_BY_BET_ID_SQL),
     (ingest_jobs.schema_violations, ingest_jobs.SCHEMA_VIOLATIONS_SQL),
@@ -176,3 +177,16 @@ def test_row_policy_without_grants_sees_nothing(spark):
     bets = spark.read.parquet(f"{sf_dir('sf0.01')}/live_bets.parquet")
     grants = spark.read.parquet(f"{sf_dir('sf0.01')}/grants.parquet")
     assert policies.row_policy(bets, grants, "nobody").count() == 0
+
+
+def test_load_lag_counts_late_rows(spark):
+    t = AS_OF
+    rows = [
+        _row(t, load_ts=t + dt.timedelta(seconds=5)),
+        _row(t, load_ts=t + dt.timedelta(hours=3)),  # arrives three hours late
+        _row(t, load_ts=None),  # file backfill: no load time
+    ]
+    out = quality.load_lag_by_hour(_bets(spark, rows)).collect()
+    assert sum(r.rows for r in out) == 2
+    assert sum(r.late_rows for r in out) == 1
+    assert max(r.max_lag_s for r in out) == 3 * 3600

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagerflow.functions.text import python_list_literal
-from wagerflow.functions.time import ts_lit, to_utc
+from wagerflow.functions.time import ts_lit, to_utc, utc_date, utc_hour
 from wagerflow.operators.windows import trailing
 from wagerflow.schemas import LANDING_COLUMNS, REQUIRED_COLUMNS
 
@@ -146,3 +146,39 @@ def schema_violations(bets: DataFrame) -> DataFrame:
     return bets.select(*LANDING_COLUMNS, violations.alias("violations")).where(
         F.size("violations") > 0
     )
+
+
+def load_lag_by_hour(bets: DataFrame, late_after: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Per UTC hour of ``load_ts``: rows loaded, how many came late, and the lag spread.
+
+    Lag is ``load_ts - event_ts`` in seconds. Rows without a load time (file
+    backfills) are left out. The median is approximate (a mergeable sketch),
+    so the aggregate stays partial before the shuffle.
+    """
+    lag = (F.unix_micros("load_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000)
+    late = F.lit(late_after.total_seconds())
+    loaded = bets.where(F.col("load_ts").isNotNull() & F.col("event_ts").isNotNull())
+    return loaded.groupBy(utc_hour(F.col("load_ts")).alias("load_hour")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag > late).alias("late_rows"),
+        F.percentile_approx(lag, 0.5).alias("median_lag_s"),
+        F.max(lag).alias("max_lag_s"),
+    )
+
+
+def redeliveries_by_day(bets: DataFrame) -> DataFrame:
+    """Per UTC event date: rows, distinct bets and the rows that repeat a bet already loaded.
+
+    Two partial aggregates: rows per (day, bet) first, so a bet loaded many
+    times collapses map-side, then per day.
+    """
+    per_bet = (
+        bets.where(F.col("bet_id").isNotNull())
+        .groupBy(utc_date(F.col("event_ts")).alias("event_date"), "bet_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_bet.groupBy("event_date").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("bets"),
+        F.sum(F.col("n") - 1).alias("repeated_rows"),
+    )

@@ -216,3 +216,23 @@ def daily_snapshot_and_dq(
     )
     append_dq_log(row, dq_log_path or new_folder(spark, "dq_log"))
     return row
+
+
+def load_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring: loads per hour, late arrivals and lag spread."""
+    return quality.load_lag_by_hour(_bets(spark, tables_dir))
+
+
+def redeliveries_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring: repeated loads of the same bet per event day."""
+    return quality.redeliveries_by_day(_bets(spark, tables_dir))
+
+
+REDELIVERIES_BY_DAY_SQL = """
+WITH per_bet AS (
+  SELECT CAST(event_ts AS DATE) AS event_date, bet_id, count(*) AS n
+  FROM live_bets WHERE bet_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT event_date, sum(n) AS rows, count(*) AS bets, sum(n - 1) AS repeated_rows
+FROM per_bet GROUP BY event_date
+"""
