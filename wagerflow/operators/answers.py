@@ -27,6 +27,7 @@ from wagerflow.functions.text import numbered_citations, strip_whitespace, trunc
 from wagerflow.functions.time import ts_lit
 from wagerflow.operators import reports, retrieval
 from wagerflow.schemas import CACHE_COLUMNS, CONTEXT_TYPE
+from wagerflow.sources.storage import shared_root
 
 MAX_QUESTION_CHARS = 2000
 MISSING_QUESTION = "Missing question"
@@ -191,9 +192,17 @@ def retrieve_for_questions(
 def contexts_for_hashes(
     distinct: DataFrame, index: DataFrame, embedder: Embedder, k: int, search=None
 ) -> DataFrame:
-    """q_hash and context for distinct (q_hash, question) rows."""
-    vectors = embedder.transform(distinct, "question", "vector").select(
-        F.col("q_hash").alias("qid"), "vector"
+    """q_hash and context for distinct (q_hash, question) rows.
+
+    The vectors are checkpointed to the shared folder before the search: the
+    search counts them to size its blocks and then reads them again, and the
+    embedding model must run only once per question.
+    """
+    shared_root(distinct.sparkSession)
+    vectors = (
+        embedder.transform(distinct, "question", "vector")
+        .select(F.col("q_hash").alias("qid"), "vector")
+        .checkpoint(eager=True)
     )
     search = search or retrieval.nearest_batch
     found = search(vectors, index, k)
