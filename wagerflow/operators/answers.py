@@ -229,7 +229,7 @@ def assemble_prompt(
 ) -> Column:
     """The template with {question}, {context} and {facts} filled in.
 
-    The template is split on its placeholders once, on the driver, and the
+    The template is split on its placeholders once, while the plan is built, and the
     pieces are concatenated per row.
     """
     values = {

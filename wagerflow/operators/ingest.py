@@ -203,7 +203,7 @@ def rows_where(parsed: DataFrame, condition: Column, columns: list[str]) -> Data
     Each message yields zero or one row. Written as ``inline`` of a
     zero-or-one-element array, the selection cannot be pushed below the
     parse by the optimizer, which would otherwise inline the whole parse into
-    a filter next to the scan and evaluate it there again per reference.
+    a filter next to the scan and evaluate it there once more for every use.
     """
     row = F.struct(*[F.col(c) for c in columns])
     return parsed.select(F.inline(F.when(condition, F.array(row))))
