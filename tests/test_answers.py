@@ -189,3 +189,26 @@ def test_extractive_generator_reads_documents(spark):
     df = spark.createDataFrame([("Question: x\n\nDocuments:\n[1] (source: kb://a) alpha beta.\n\nRecent facts:\n[]",)], "p string")
     out = ExtractiveGenerator(max_output_tokens=1).transform(df, "p", "a").first().a
     assert out == "alpha"
+
+
+def test_facts_are_the_top_games_for_every_question(spark):
+    tables = sf_dir("sf0.01")
+    top = [(r.game_id, r.bets, r.stake) for r in answering.attach_facts(spark, tables).first().facts]
+    from wagerflow.plans import reporting
+
+    expected = [(r.game_id, r.bets, r.stake) for r in reporting.top_games_report(spark, tables).collect()]
+    assert top == expected
+    facts = {tuple(map(tuple, r.facts)) for r in answering.attach_facts(spark, tables).collect()}
+    assert len(facts) == 1
+
+
+def test_index_documents_round_trip(spark, scratch_dir):
+    tables = sf_dir("sf0.001")
+    out = answering.index_documents(spark, tables, index_path=f"{scratch_dir}/index")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where(F.col("text").isNotNull())
+    assert out.count() == docs.count()
+    expected = {f"docs://{r.source}/{r.doc_id}": r.text for r in docs.collect()}
+    got = {r.source_uri: r.content for r in out.collect()}
+    assert got == expected
+    sizes = {len(r.embedding) for r in out.select("embedding").collect()}
+    assert sizes == {64}

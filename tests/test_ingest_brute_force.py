@@ -125,3 +125,25 @@ def test_every_message_matches_plain_python(spark, scale):
             if row.sport != doc.get("sport", "football"):
                 mismatches.append((msg_id, "sport", row.sport))
     assert not mismatches, mismatches[:10]
+
+
+def test_reject_counts_and_clean_bets_match_plain_python(spark):
+    from wagerflow.plans import ingest as jobs
+
+    tables = sf_dir("sf0.01")
+    rows = pq.read_table(f"{tables}/bet_messages.parquet").to_pylist()
+    counts, first = {}, {}
+    for r in rows:
+        reason, doc = classify(r["value"])
+        if reason:
+            day = r["publish_ts"].astimezone(dt.timezone.utc).date()
+            counts[(day, reason)] = counts.get((day, reason), 0) + 1
+        else:
+            rank = (r["publish_ts"], r["msg_id"])
+            bet = doc["bet_id"]
+            if bet not in first or rank < first[bet]:
+                first[bet] = rank
+    got = {(r.publish_date, r.reason): r.messages for r in jobs.reject_reason_counts(spark, tables).collect()}
+    assert got == counts
+    clean = {r.bet_id: r.msg_id for r in jobs.clean_bets_from_messages(spark, tables).collect()}
+    assert clean == {bet: rank[1] for bet, rank in first.items()}

@@ -106,3 +106,20 @@ def test_trailing_filter_reaches_the_scan(spark):
     tables = sf_dir("sf0.01")
     plan = reporting.hot_window_report(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(event_ts), GreaterThanOrEqual(event_ts" in plan
+
+
+def test_explore_with_filter_order_and_limit(spark):
+    bets = spark.read.parquet(f"{sf_dir('sf0.01')}/live_bets.parquet")
+    out = semantic.explore(
+        bets,
+        ["country", "event_ts_date"],
+        ["bets_count", "total_stake"],
+        where="status = 'void'",
+        order_by=[F.desc("bets_count"), "country"],
+        limit=3,
+    ).collect()
+    assert len(out) <= 3
+    assert [r.bets_count for r in out] == sorted((r.bets_count for r in out), reverse=True)
+    voids = bets.where("status = 'void'").count()
+    total = semantic.explore(bets, [], ["bets_count"], where=F.col("status") == "void").first().bets_count
+    assert total == voids

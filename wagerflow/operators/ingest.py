@@ -5,8 +5,22 @@ reject reason, in one narrow ``select`` chain of built-in expressions, so the
 same code serves a micro-batch, a backfill of the message archive and a
 monitoring report, and never leaves the JVM.
 
+The steps, in order, for each message:
+
+1. the payload bytes must be valid UTF-8;
+2. the text must be exactly one strict JSON object (no NaN or Infinity, no
+   single quotes, no trailing text; a repeated key keeps its last value);
+3. ``load_ts`` is stamped with ``as_of`` when absent;
+4. ``bet_id``, ``user_id``, ``game_id``, ``stake_amount`` and ``odds`` must be
+   present, and neither they nor ``event_ts`` may be JSON null;
+5. an absent ``payout`` is derived as stake x odds (as doubles, 9 places);
+6. ``event_ts`` is epoch seconds (rounded to microseconds; out of range means
+   ``as_of``), an ISO date-time with a full date, or ``as_of`` when absent;
+7. absent ``sport``, ``country``, ``channel`` and ``status`` get defaults;
+8. an absent ``ingest_id`` becomes ``<bet_id>:<whole epoch seconds of as_of>``.
+
 Only keys that are absent get defaults; a key present with JSON null stays
-null. Reject reasons, first match wins:
+null. Unknown keys are dropped. Reject reasons, first match wins:
 
 ``invalid_utf8``, ``malformed_json``, ``not_an_object``, ``missing_required``,
 ``null_required``, ``bad_type``.

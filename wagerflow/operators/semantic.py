@@ -74,16 +74,20 @@ def explore(
     bets: DataFrame,
     dimensions: Sequence[str] = (),
     measure_names: Sequence[str] = MEASURE_NAMES,
-    where: Column | None = None,
+    where: Column | str | None = None,
     order_by: Sequence[Column | str] | None = None,
     limit: int | None = None,
 ) -> DataFrame:
     """Any dimensions against any measures, with optional filter, order and limit.
 
-    Null is a value of its own and text is compared exactly. With no
-    dimensions the result is exactly one row, even over an empty input.
+    ``where`` is a Column or a SQL predicate over the landing columns, applied
+    before grouping (so it reaches the scan). Null is a value of its own and
+    text is compared exactly. With no dimensions the result is exactly one
+    row, even over an empty input.
     """
     aggs = measure_columns(measure_names)
+    if isinstance(where, str):
+        where = F.expr(where)
     df = bets if where is None else bets.where(where)
     if dimensions:
         out = df.groupBy(*[dimension(d).alias(d) for d in dimensions]).agg(*aggs)
