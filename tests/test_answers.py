@@ -212,3 +212,15 @@ def test_index_documents_round_trip(spark, scratch_dir):
     assert got == expected
     sizes = {len(r.embedding) for r in out.select("embedding").collect()}
     assert sizes == {64}
+
+
+def test_zero_query_vectors_get_empty_context(spark):
+    # Made-up vectors for the test: one ordinary query and one zero vector.
+    index = _index(spark, [[1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.5, 0.5, 0.0]])
+    queries = spark.createDataFrame(
+        [("q1", [1.0, 0.1, 0.0]), ("zero", [0.0, 0.0, 0.0])], "qid string, vector array<double>"
+    )
+    exact = {r.qid: r.context for r in retrieval.nearest_batch(queries, index, k=2).collect()}
+    approx = {r.qid: r.context for r in retrieval.ann_batch(queries, index, k=2, cells=2, dim=3).collect()}
+    assert "zero" not in exact and "zero" not in approx
+    assert [c.source for c in exact["q1"]] == [c.source for c in approx["q1"]] == ["s0", "s2"]
