@@ -190,3 +190,29 @@ def test_load_lag_counts_late_rows(spark):
     assert sum(r.rows for r in out) == 2
     assert sum(r.late_rows for r in out) == 1
     assert max(r.max_lag_s for r in out) == 3 * 3600
+
+
+def test_enforce_schema_casts_and_flags(spark):
+    # Made-up rows for the test: text values where numbers and times belong.
+    raw = spark.createDataFrame(
+        [("2024-01-01 00:00:00", "b1", "u1", "g1", "10.5", "2.0"), ("nope", None, "u1", "g1", "abc", "2")],
+        "event_ts string, bet_id string, user_id string, game_id string, stake_amount string, odds string",
+    )
+    for c in ["sport", "country", "channel", "payout", "status", "ingest_id", "load_ts"]:
+        raw = raw.withColumn(c, F.lit(None).cast("string"))
+    out = quality.enforce_schema(raw).collect()
+    assert out[0].stake_amount == Decimal("10.500000000") and out[0].violations == []
+    assert out[1].violations == ["event_ts", "bet_id", "stake_amount"]
+
+
+def test_read_bets_since_prunes_days(spark, scratch_dir):
+    from wagerflow.sources.tables import read_bets, write_landing
+
+    source = f"{sf_dir('sf0.01')}/live_bets.parquet"
+    path = f"{scratch_dir}/landing"
+    write_landing(spark.read.parquet(source), path, "load-1")
+    since = AS_OF - dt.timedelta(days=1)
+    recent = read_bets(spark, path, since)
+    assert "PartitionFilters: [isnotnull(event_date" in recent._jdf.queryExecution().executedPlan().toString()
+    plain = read_bets(spark, source, since)
+    assert recent.count() == plain.count() == spark.read.parquet(source).where(F.col("event_ts") >= since).count()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wagerflow.functions.text import python_list_literal
 from wagerflow.functions.time import ts_lit, to_utc, utc_date, utc_hour
 from wagerflow.operators.windows import trailing
-from wagerflow.schemas import LANDING_COLUMNS, REQUIRED_COLUMNS
+from wagerflow.schemas import LANDING_COLUMNS, LANDING_SCHEMA, REQUIRED_COLUMNS
 
 NO_RECENT_DATA = "no_recent_data"
 NULL_KEYS = "null_keys"
@@ -182,3 +182,17 @@ def redeliveries_by_day(bets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bets"),
         F.sum(F.col("n") - 1).alias("repeated_rows"),
     )
+
+
+def enforce_schema(df: DataFrame) -> DataFrame:
+    """The landing columns cast to their declared types, plus the required ones that are null.
+
+    Values that do not convert become null (``try_cast``) and then show up in
+    ``violations`` if their column is required; the backfill rejects such
+    rows before loading, the ingest rejects the message.
+    """
+    typed = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA.fields])
+    violations = F.array_compact(
+        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS])
+    )
+    return typed.withColumn("violations", violations)

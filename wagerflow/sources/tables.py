@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from wagerflow.functions.time import utc_date
+from wagerflow.functions.time import ts_lit, to_utc, utc_date
 from wagerflow.schemas import (
     CACHE_COLUMNS,
     DQ_LOG_SCHEMA,
@@ -156,3 +156,23 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_bets(spark: SparkSession, path: str, since=None) -> DataFrame:
+    """The landing rows at ``path`` (a day-partitioned table or a plain Parquet table).
+
+    With ``since``, only rows with ``event_ts >= since`` are read; on a
+    day-partitioned table the bound also prunes whole day folders.
+    """
+    stored = read_existing(spark, path, STORED_LANDING_SCHEMA)
+    partitioned = stored is not None and EVENT_DATE in [
+        f.name for f in spark.read.parquet(path).schema.fields
+    ]
+    bets = stored.drop(LOAD_BATCH) if partitioned else spark.read.parquet(path)
+    if since is None:
+        return bets
+    bound = to_utc(since)
+    cond = F.col("event_ts") >= ts_lit(bound)
+    if partitioned:
+        cond = (F.col(EVENT_DATE) >= F.lit(bound.date())) & cond
+    return bets.where(cond)
