@@ -224,3 +224,32 @@ def test_zero_query_vectors_get_empty_context(spark):
     approx = {r.qid: r.context for r in retrieval.ann_batch(queries, index, k=2, cells=2, dim=3).collect()}
     assert "zero" not in exact and "zero" not in approx
     assert [c.source for c in exact["q1"]] == [c.source for c in approx["q1"]] == ["s0", "s2"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_retrieve_batch_matches_brute_force_for_every_question(spark, scale):
+    tables = sf_dir(scale)
+    embedder = HashingEmbedder(64)
+    questions = spark.read.parquet(f"{tables}/questions.parquet")
+    vectors = {r.question_id: np.asarray(r.vector) for r in answers.embed_questions(questions, embedder).collect()}
+    index = [
+        (r.content, r.source_uri, np.asarray(r.embedding))
+        for r in retrieval.valid_index_rows(spark.read.parquet(f"{tables}/docs_index.parquet")).collect()
+    ]
+    got = {r.question_id: r.context for r in answering.retrieve_batch(spark, tables).collect()}
+    assert set(got) == set(vectors)
+    for qid, q in vectors.items():
+        qn = np.linalg.norm(q)
+        if qn == 0:
+            assert got[qid] == []
+            continue
+        scored = sorted(
+            ((1 - float(v @ q) / (np.linalg.norm(v) * qn), src, (content is None, content or "")) for content, src, v in index)
+        )[:5]
+        ctx = got[qid]
+        assert [c.distance for c in ctx] == pytest.approx([s[0] for s in scored], abs=1e-9)
+        # Sources must agree wherever the distance order is not a near-tie.
+        for i, (c, s) in enumerate(zip(ctx, scored)):
+            near_tie = any(abs(s[0] - t[0]) < 1e-12 for j, t in enumerate(scored) if j != i)
+            if not near_tie:
+                assert c.source == s[1]
