@@ -253,3 +253,19 @@ def test_retrieve_batch_matches_brute_force_for_every_question(spark, scale):
             near_tie = any(abs(s[0] - t[0]) < 1e-12 for j, t in enumerate(scored) if j != i)
             if not near_tie:
                 assert c.source == s[1]
+
+
+def test_ann_with_stored_cells_matches_fitted(spark, scratch_dir):
+    tables = sf_dir("sf0.01")
+    index = spark.read.parquet(f"{tables}/docs_index.parquet")
+    stored = f"{scratch_dir}/cells"
+    retrieval.assign_cells(index, 8).write.parquet(stored)
+    vectors = answers.embed_questions(spark.read.parquet(f"{tables}/questions.parquet"), HashingEmbedder(64))
+    queries = vectors.select(F.col("question_id").cast("string").alias("qid"), "vector")
+    reused = retrieval.ann_batch(queries, index, assigned=spark.read.parquet(stored))
+    exact = retrieval.nearest_batch(queries, index)
+    got = {r.qid: [c.distance for c in r.context] for r in reused.collect()}
+    want = {r.qid: [c.distance for c in r.context] for r in exact.collect()}
+    assert got.keys() == want.keys()
+    for qid in want:
+        assert got[qid] == pytest.approx(want[qid], abs=1e-9)
