@@ -269,3 +269,26 @@ def test_ann_with_stored_cells_matches_fitted(spark, scratch_dir):
     assert got.keys() == want.keys()
     for qid in want:
         assert got[qid] == pytest.approx(want[qid], abs=1e-9)
+
+
+def test_cache_hit_rate_counts_hits_at_ask_time(spark):
+    import hashlib
+
+    day = dt.datetime(2024, 1, 10, 12, tzinfo=dt.timezone.utc)
+    # Made-up questions and cache rows for the test.
+    questions = spark.createDataFrame(
+        [(1, day, "a"), (2, day, "b"), (3, day, "c"), (4, day, None)],
+        "question_id bigint, asked_ts timestamp, question string",
+    )
+    h = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    cache = spark.createDataFrame(
+        [
+            (h("a"), "a", "x", "[]", "[]", day - dt.timedelta(hours=1)),  # cached before: hit
+            (h("b"), "b", "x", "[]", "[]", day + dt.timedelta(hours=1)),  # cached after: miss
+            (h("c"), "c", "x", "[]", "[]", None),  # legacy row without a time: hit
+        ],
+        "q_hash string, question string, answer string, context_json string, facts_json string, created_ts timestamp",
+    )
+    row = answers.cache_hit_rate(questions, cache).first()
+    assert (row.questions, row.hits) == (3, 2)
+    assert row.hit_rate == pytest.approx(2 / 3)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wagerflow.functions.models import Embedder, Generator
 from wagerflow.functions.text import numbered_citations, strip_whitespace, truncate_sentences
-from wagerflow.functions.time import ts_lit
+from wagerflow.functions.time import ts_lit, utc_date
 from wagerflow.operators import reports, retrieval
 from wagerflow.schemas import CACHE_COLUMNS, CONTEXT_TYPE
 from wagerflow.sources.storage import shared_root
@@ -352,3 +352,26 @@ def answer_questions(
         )
     )
     return answers, appended
+
+
+def cache_hit_rate(questions: DataFrame, cache: DataFrame) -> DataFrame:
+    """Per UTC day of ``asked_ts``: answerable questions, those the cache held when asked, and the share.
+
+    A cached row counts from its ``created_ts``; rows without one are older
+    than any question. The cache side is reduced to one row per hash (a
+    partial aggregate) before the join.
+    """
+    asked = questions.select("question_id", "asked_ts", "question").join(
+        hashed_questions(questions).select("question_id", "q_hash"), "question_id"
+    ).where(F.col("q_hash").isNotNull())
+    first_cached = cache.groupBy("q_hash").agg(
+        F.max(F.col("created_ts").isNull()).alias("_legacy"), F.min("created_ts").alias("_first")
+    )
+    looked = asked.join(first_cached, on="q_hash", how="left")
+    hit = F.coalesce(F.col("_legacy"), F.lit(False)) | F.coalesce(
+        F.col("_first") <= F.col("asked_ts"), F.lit(False)
+    )
+    daily = looked.groupBy(utc_date(F.col("asked_ts")).alias("asked_date")).agg(
+        F.count(F.lit(1)).alias("questions"), F.count_if(hit).alias("hits")
+    )
+    return daily.withColumn("hit_rate", F.col("hits") / F.col("questions"))

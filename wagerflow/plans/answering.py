@@ -314,3 +314,10 @@ def answer_questions_with_cache(
         generator or default_generator(),
         as_of,
     )
+
+
+def cache_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring: per day, the share of questions the answer cache could answer when asked."""
+    return answers.cache_hit_rate(
+        read_table(spark, tables_dir, "questions"), read_table(spark, tables_dir, "qa_cache")
+    )
