@@ -280,11 +280,10 @@ def toxicity_score(model: ToxicityModel) -> Column:
     return score
 
 
-def train_on_labels(spark: SparkSession, tables_dir: str, documents: DataFrame | None = None) -> ToxicityModel:
+def train_on_labels(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """Trains on the labelled documents outside the held-out fold."""
-    docs = read_table(spark, tables_dir, "documents") if documents is None else documents
-    labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    return train_toxicity(docs, labels)
+    labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    return train_toxicity(read_table(spark, tables_dir, "documents"), labels)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
