@@ -136,8 +136,8 @@ def _landmark_basis(words: list[str], table: np.ndarray, decay: float) -> np.nda
 def _kernel(words: list[str], basis: np.ndarray, table: np.ndarray, decay: float) -> np.ndarray:
     """Similarity of each word to each landmark."""
     rows = []
-    for i in range(0, len(words), 2_000):
-        some = words[i : i + 2_000]
+    for i in range(0, len(words), 500):
+        some = words[i : i + 500]
         part_starts = np.cumsum([0, *(len(w) + 1 for w in some[:-1])])
         symbols, starts, _ = _word_codes("\n" + "\n".join(some), part_starts, table)
         rows.append(_word_sums(symbols, starts, basis, decay))
