@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Decimal notation with an optional exponent; casts alone also take "NaN", "Infinity" and "1.5d".
+NUMBER_TEXT = "^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*$"
 NUMBER_TYPE = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 # ISO-8601 date with optional time, fraction and zone; groups: date, hour,
@@ -44,13 +46,25 @@ def parse_strict(text: Column) -> tuple[Column, Column]:
     """(variant, ok): ``ok`` when ``text`` is exactly one strict JSON value.
 
     ``try_parse_json`` rejects NaN, Infinity and single quotes but ignores
-    trailing text; wrapping the text in brackets and requiring an array of
-    length one rejects trailing text and a second value.
+    trailing text. The text is therefore parsed as the first of two array
+    elements; the second is its own hash, which no text can contain. If the
+    hash is not found there, the text closed the array or held another value.
     """
-    variant = F.try_parse_json(text)
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
-    ok = variant.isNotNull() & F.coalesce(single, F.lit(False))
-    return variant, ok
+    token = F.md5(text.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), token, F.lit('"]')))
+    second = F.try_variant_get(pair, "$[1]", "string")
+    return F.try_variant_get(pair, "$[0]", "variant"), F.coalesce(second == token, F.lit(False))
+
+
+def is_array_text(text: Column) -> Column:
+    """Whether ``text`` is exactly one strict JSON array."""
+    variant, ok = parse_strict(text)
+    return ok & F.coalesce(json_type(variant).startswith("ARRAY"), F.lit(False))
+
+
+def numeric_text(text: Column, type_name: str) -> Column:
+    """A text in decimal notation as ``type_name``; else null."""
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast(type_name))
 
 
 def field(variant: Column, key: str) -> Column:
@@ -86,7 +100,7 @@ def as_text(value: Column) -> Column:
 def as_number(value: Column, type_name: str) -> Column:
     """A JSON number, or a string holding a number, as ``type_name``; else null."""
     return F.when(is_number(value), F.try_variant_get(value, "$", type_name)).when(
-        is_string(value), as_text(value).try_cast(type_name)
+        is_string(value), numeric_text(as_text(value), type_name)
     )
 
 

@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerflow.functions.json import is_array_text
 from wagerflow.functions.models import Embedder, Generator
 from wagerflow.functions.text import numbered_citations, strip_whitespace, truncate_sentences
 from wagerflow.functions.time import ts_lit, utc_date
@@ -87,7 +88,7 @@ def latest_cache(cache: DataFrame) -> DataFrame:
 
 def decode_context(context_json: Column) -> Column:
     """The stored context list; null when the text is not a JSON array."""
-    is_array = F.json_array_length(context_json).isNotNull()
+    is_array = is_array_text(context_json)
     return F.when(is_array, F.from_json(context_json, CONTEXT_TYPE))
 
 
@@ -96,7 +97,7 @@ _FACTS_AS_TEXT = "array<struct<game_id:string,bets:bigint,stake:string,avg_odds:
 
 def decode_facts(facts_json: Column) -> Column:
     """The stored facts list; stakes may be numbers or numeric strings."""
-    is_array = F.json_array_length(facts_json).isNotNull()
+    is_array = is_array_text(facts_json)
     parsed = F.from_json(facts_json, _FACTS_AS_TEXT)
     typed = F.transform(
         parsed,
@@ -294,12 +295,13 @@ def generate_for_misses(
         "prompt", assemble_prompt(F.col("question"), F.col("context"), F.col("facts"), template)
     )
     generated = generator.transform(prompted, "prompt", "_raw")
+    keep_nulls = {"ignoreNullFields": "false"}
     return generated.select(
         "q_hash",
         "question",
         finalize_answer(F.col("_raw"), F.col("context")).alias("answer"),
-        F.to_json(F.col("context")).alias("context_json"),
-        F.coalesce(F.to_json(F.col("facts")), F.lit("[]")).alias("facts_json"),
+        F.to_json("context", keep_nulls).alias("context_json"),
+        F.coalesce(F.to_json("facts", keep_nulls), F.lit("[]")).alias("facts_json"),
         ts_lit(as_of).alias("created_ts"),
     )
 

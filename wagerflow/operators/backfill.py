@@ -56,7 +56,7 @@ def _value(key: str) -> Column:
         return F.when(is_string, J.iso_timestamp(J.as_text(raw), require_time=True))
     if kind.startswith("decimal") or kind == "double":
         return F.when(is_number, F.try_variant_get(raw, "$", kind)).when(
-            is_string, J.as_text(raw).try_cast(kind)
+            is_string, J.numeric_text(J.as_text(raw), kind)
         )
     # Text columns take any JSON scalar as its text.
     return F.when(is_string | is_number | (json_kind == F.lit("BOOLEAN")), J.as_text(raw))

@@ -86,7 +86,7 @@ def _is_string(key: str) -> Column:
 def _number(key: str, type_name: str) -> Column:
     """A JSON number or numeric string as ``type_name``; null otherwise."""
     return F.when(_is_number(key), F.try_variant_get(_f(key), "$", type_name)).when(
-        _is_string(key), J.as_text(_f(key)).try_cast(type_name)
+        _is_string(key), J.numeric_text(J.as_text(_f(key)), type_name)
     )
 
 

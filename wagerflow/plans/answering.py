@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagerflow.functions.json import is_array_text
 from wagerflow.functions.models import Embedder, ExtractiveGenerator, Generator, HashingEmbedder
 from wagerflow.functions import text
 from wagerflow.operators import answers, retrieval
@@ -254,7 +255,7 @@ _CITATION_SOURCES = "array<struct<source:string>>"
 
 def _cited_sources(context_json):
     parsed = F.from_json(context_json, _CITATION_SOURCES)
-    return F.when(F.json_array_length(context_json).isNotNull(), F.transform(parsed, lambda c: c["source"]))
+    return F.when(is_array_text(context_json), F.transform(parsed, lambda c: c["source"]))
 
 
 def format_citations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wagerflow.operators import backfill, dedupe, ingest, quality
 from wagerflow.plans import REPORT_TIME
-from wagerflow.schemas import LANDING_COLUMNS, LOAD_BATCH, STORED_LANDING_SCHEMA
+from wagerflow.schemas import DAY_LANDING_SCHEMA, LANDING_COLUMNS, LOAD_BATCH, STORED_LANDING_SCHEMA
 from wagerflow.sources.storage import new_folder
 from wagerflow.sources.tables import read_existing, read_table, rewrite_by_day, spread, write_landing
 
@@ -109,7 +109,7 @@ def rewrite_day_partitions(
     """
     path = target_path or new_folder(spark, "live_bets_by_day")
     rewrite_by_day(read_table(spark, tables_dir, "live_bets"), path)
-    return spark.read.parquet(path).select(*LANDING_COLUMNS, "event_date")
+    return spark.read.schema(DAY_LANDING_SCHEMA).parquet(path).select(*LANDING_COLUMNS, "event_date")
 
 
 REWRITE_DAY_PARTITIONS_SQL = """

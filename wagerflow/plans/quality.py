@@ -12,18 +12,16 @@ from wagerflow.functions.time import ts_lit, to_utc
 from wagerflow.operators import quality
 from wagerflow.operators.windows import trailing
 from wagerflow.plans import REPORT_TIME
-from wagerflow.schemas import DQ_LOG_SCHEMA, LANDING_COLUMNS, OUTBOX_SCHEMA
+from wagerflow.schemas import DQ_LOG_SCHEMA, LANDING_COLUMNS, OUTBOX_SCHEMA, SNAPSHOT_DATE, SNAPSHOT_SCHEMA
 from wagerflow.sources.storage import new_folder
 from wagerflow.sources.tables import (
     append,
     append_dq_log,
     read_existing,
     read_table,
-    write_partitioned,
+    replace_partition,
 )
 
-SNAPSHOT_DATE = "snapshot_date"
-
 
 def _bets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "live_bets")
@@ -142,14 +140,11 @@ def snapshot_rows(bets: DataFrame, as_of=REPORT_TIME, days: float = 1) -> DataFr
     return recent.select(ts_lit(as_of).alias("snapshot_ts"), *LANDING_COLUMNS)
 
 
-def _with_snapshot_date(rows: DataFrame, as_of) -> DataFrame:
-    return rows.withColumn(SNAPSHOT_DATE, F.lit(to_utc(as_of).date()))
-
-
 def read_snapshot_partition(spark: SparkSession, path: str, as_of) -> DataFrame:
     day = to_utc(as_of).date()
     return (
-        spark.read.parquet(path)
+        spark.read.schema(SNAPSHOT_SCHEMA)
+        .parquet(path)
         .where(F.col(SNAPSHOT_DATE) == F.lit(day))
         .select("snapshot_ts", *LANDING_COLUMNS)
     )
@@ -159,9 +154,9 @@ def write_daily_snapshot(bets: DataFrame, path: str, as_of=REPORT_TIME) -> None:
     """Create or replace the snapshot partition of the UTC date of ``as_of``.
 
     Other dates stay untouched, and a rerun on the same day replaces its
-    partition instead of adding to it.
+    partition instead of adding to it, also when no bet is left to copy.
     """
-    write_partitioned(_with_snapshot_date(snapshot_rows(bets, as_of), as_of), path, SNAPSHOT_DATE)
+    replace_partition(snapshot_rows(bets, as_of), path, SNAPSHOT_DATE, str(to_utc(as_of).date()))
 
 
 def snapshot_daily_partition(

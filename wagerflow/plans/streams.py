@@ -19,8 +19,12 @@ from wagerflow.streaming import ingest as stream_ingest
 from wagerflow.streaming import reports as stream_reports
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
+def _table(tables_dir: str, name: str) -> str:
+    """Pattern that matches a table, whether it is one file or a folder of files.
+
+    A stream takes a plain path only for a folder, a pattern for both.
+    """
+    return f"{tables_dir}/{name}.parque[t]"
 
 
 def run_ingest_stream(
@@ -33,7 +37,7 @@ def run_ingest_stream(
 ) -> None:
     """Ingest the raw message files of ``tables_dir`` into an existing landing table."""
     messages = stream_ingest.read_message_stream(
-        spark, tables_dir, _glob("bet_messages"), max_files_per_trigger
+        spark, _table(tables_dir, "bet_messages"), max_files_per_trigger=max_files_per_trigger
     )
     query = stream_ingest.start_ingest(
         messages, landing_path, errors_path, checkpoint_path, available_now=True
@@ -79,7 +83,7 @@ def hot_window_stream(
     """Keep the per-minute, per-game measures up to date over the landing table as a stream."""
     changes_path = changes_path or new_folder(spark, "hot_window_changes")
     checkpoint_path = checkpoint_path or new_folder(spark, "hot_window_checkpoint")
-    bets = stream_reports.read_bet_stream(spark, tables_dir, _glob("live_bets"))
+    bets = stream_reports.read_bet_stream(spark, _table(tables_dir, "live_bets"))
     query = stream_reports.start_hot_window(
         bets, changes_path, checkpoint_path, watermark, available_now=True
     )
@@ -98,7 +102,7 @@ def dedupe_stream(
     """Accepted bets of the message stream with redeliveries dropped as they arrive."""
     output_path = output_path or new_folder(spark, "deduped_bets")
     checkpoint_path = checkpoint_path or new_folder(spark, "dedupe_checkpoint")
-    messages = stream_ingest.read_message_stream(spark, tables_dir, _glob("bet_messages"))
+    messages = stream_ingest.read_message_stream(spark, _table(tables_dir, "bet_messages"))
     deduped = stream_ingest.dedupe_accepted_stream(messages, delay, as_of)
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -128,7 +132,7 @@ def answer_question_stream(
     shared_root(spark)
     answers_path = answers_path or new_folder(spark, "answers")
     checkpoint_path = checkpoint_path or new_folder(spark, "answers_checkpoint")
-    questions = stream_answers.read_question_stream(spark, tables_dir, _glob("questions"))
+    questions = stream_answers.read_question_stream(spark, _table(tables_dir, "questions"))
     query = stream_answers.start_answering(
         questions,
         read_table(spark, tables_dir, "docs_index"),

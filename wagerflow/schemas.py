@@ -55,6 +55,17 @@ STORED_LANDING_SCHEMA = T.StructType(
     ]
 )
 
+#: The landing table rewritten by day, and daily snapshots of it.
+DAY_LANDING_SCHEMA = T.StructType([*LANDING_SCHEMA.fields, T.StructField(EVENT_DATE, T.DateType(), True)])
+SNAPSHOT_DATE = "snapshot_date"
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot_ts", T.TimestampType(), True),
+        *LANDING_SCHEMA.fields,
+        T.StructField(SNAPSHOT_DATE, T.DateType(), True),
+    ]
+)
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("msg_id", T.LongType(), True),

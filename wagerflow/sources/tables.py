@@ -130,6 +130,15 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def replace_partition(df: DataFrame, path: str, partition_col: str, value: str) -> None:
+    """Write ``df`` as the one partition ``partition_col=value``, replacing what it held.
+
+    Unlike a dynamic overwrite, this also empties the partition if ``df`` has no rows.
+    """
+    _prepare_writes(df.sparkSession)
+    df.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append rows to a table, creating it when absent."""
     _prepare_writes(df.sparkSession)

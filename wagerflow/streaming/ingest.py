@@ -51,35 +51,41 @@ def read_message_stream(
 def read_kafka_messages(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """Raw messages from a Kafka topic, in the same shape as the file source.
 
-    The broker offset stands in for the message id. Needs the Kafka
+    Offsets repeat across partitions, so the message id holds both: the
+    partition in the upper bits and the offset in the lower 48. Needs the Kafka
     connector on the cluster's class path.
     """
     raw = spark.readStream.format("kafka").options(**options).load()
     return raw.select(
-        F.col("offset").alias("msg_id"),
+        (F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")).alias("msg_id"),
         F.col("timestamp").alias("publish_ts"),
         F.col("value").cast("binary").alias("value"),
     )
 
 
-def stream_tag(checkpoint_path: str) -> str:
-    """A stable id for one streaming query: the same after a restart from its checkpoint."""
-    return "stream-" + hashlib.sha1(checkpoint_path.encode()).hexdigest()[:12]
+def stream_tag(spark: SparkSession, checkpoint_path: str) -> str:
+    """Id of the query that owns a checkpoint.
+
+    Spark makes it with the checkpoint and keeps it over restarts. A new
+    checkpoint at an old path has a new id, so it never replaces earlier loads.
+    """
+    metadata = spark.read.text(f"{checkpoint_path}/metadata")
+    return "stream-" + metadata.select(F.get_json_object("value", "$.id")).first()[0]
 
 
 def batch_clock(spark: SparkSession, clock_path: str, batch_id: int) -> dt.datetime:
-    """The processing time of a micro-batch, recorded on its first run and reused on replays."""
-    clock = read_existing(spark, clock_path, "batch_id long, as_of timestamp")
-    if clock is not None:
-        seen = clock.where(F.col("batch_id") == F.lit(batch_id)).select(
-            F.unix_micros("as_of").alias("us")
-        ).first()
-        if seen is not None:
-            return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=seen.us)
+    """The processing time of a micro-batch, recorded on its first run and reused on replays.
+
+    Each batch has a folder of its own, so a look-up reads one file however
+    long the stream has run.
+    """
+    path = f"{clock_path}/{batch_id:012d}"
+    seen = read_existing(spark, path, "as_of timestamp")
+    row = seen.select(F.unix_micros("as_of").alias("us")).first() if seen is not None else None
+    if row is not None:
+        return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=row.us)
     now = dt.datetime.now(UTC)
-    spark.createDataFrame([(batch_id, now)], "batch_id long, as_of timestamp").write.mode(
-        "append"
-    ).parquet(clock_path)
+    spark.createDataFrame([(now,)], "as_of timestamp").write.mode("overwrite").parquet(path)
     return now
 
 
@@ -89,7 +95,7 @@ def write_ingest_batch(
     """Validate one micro-batch and write accepted and rejected rows, replacing a replay."""
     spark = batch.sparkSession
     as_of = batch_clock(spark, f"{checkpoint_path}/batch_clock", batch_id)
-    load = f"{stream_tag(checkpoint_path)}-{batch_id:012d}"
+    load = f"{stream_tag(spark, checkpoint_path)}-{batch_id:012d}"
     parsed = ingest.parse_messages(spread(batch), as_of).persist()
     try:
         write_landing(ingest.accepted_rows(parsed), landing_path, load)
