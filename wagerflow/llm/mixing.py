@@ -93,8 +93,11 @@ def fit_rates(
     Minimises the squared gaps between totals and targets, each divided by the
     domain's own tokens, over rates of at least ``min_rate``. The mix has as
     many tokens as the input, or as many as needed if no rate may be below 1.
-    Domains without a weight or without tokens have no target.
+    Domains without a weight or without tokens have no target. Where rates of
+    at least ``min_rate`` cannot meet the targets, the mix comes as close as it can.
     """
+    if not domains:
+        return []
 
     def totals(steps: list[list[float]]) -> list[float]:
         weight = document_rate(steps, min_rate) * F.col("_tokens")

@@ -120,13 +120,17 @@ def _shared_counts(left: list[np.ndarray], right: list[np.ndarray] | None) -> np
     return out
 
 
-def _links(ids: np.ndarray, sets: list[np.ndarray], is_left: np.ndarray, threshold: float) -> pd.DataFrame:
-    """Compares the texts of two blocks, or of one if ``is_left`` holds for all.
+def _links(
+    ids: np.ndarray, sets: list[np.ndarray], is_left: np.ndarray, one_block: bool, threshold: float
+) -> pd.DataFrame:
+    """Compares the texts of one block with each other, or those of a left block with those of a right one.
 
     Returns per text with links: their number, and the smallest id connected to it here.
     """
     a = np.flatnonzero(is_left)
-    b = a if len(a) == len(ids) else np.flatnonzero(~is_left)
+    b = a if one_block else np.flatnonzero(~is_left)
+    if not len(a) or not len(b):
+        return pd.DataFrame({"class_id": [], "n_links": [], "linked_to": []}, dtype="int64")
     common = _shared_counts([sets[k] for k in a], None if b is a else [sets[k] for k in b])
     size = np.array([len(s) for s in sets], np.float32)
     similar = common >= threshold * (size[a][:, None] + size[b] - common) - 1e-3
@@ -189,7 +193,8 @@ def _verified(texts: DataFrame, threshold: float, block_texts: int, block_shingl
     def compared(rows: list[tuple]) -> pd.DataFrame:
         rows = list({r[4]: r for r in rows}.values())  # a repeated document row counts once
         sets = [np.frombuffer(r[5], np.uint64) for r in rows]
-        return _links(np.array([r[4] for r in rows]), sets, np.array([r[3] for r in rows]), threshold)
+        ids, is_left = np.array([r[4] for r in rows]), np.array([r[3] for r in rows])
+        return _links(ids, sets, is_left, rows[0][1] == rows[0][2], threshold)
 
     return placed.mapInPandas(compare, "class_id long, n_links long, linked_to long")
 

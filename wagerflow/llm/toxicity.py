@@ -25,6 +25,8 @@ SYMBOLS = 32
 OTHER = SYMBOLS - 1
 DROPPED = 255
 MAX_SPAN = 5
+#: A letter that stands for any inserted one.
+FOREIGN = "\u0250"
 MAX_WORD = 64
 
 
@@ -109,7 +111,7 @@ def _word_sums(symbols: np.ndarray, starts: np.ndarray, weights: np.ndarray, dec
 
 
 def text_evidence(texts, model: ToxicityModel) -> np.ndarray:
-    """Per text: largest word margin, log of the toxic words' number, and log of the number of words."""
+    """Per text: largest word margin, log of the number of toxic words, and of their number per 1,000 words."""
     table = _symbol_table(model.letters)
     best, toxic, words = np.full(len(texts), -1.0), np.zeros(len(texts)), np.zeros(len(texts))
     for owners, part_starts, joined in pieces(texts):
@@ -119,7 +121,7 @@ def text_evidence(texts, model: ToxicityModel) -> np.ndarray:
         np.maximum.at(best, owner, margins)
         toxic += np.bincount(owner, margins > 0, len(texts))
         words += np.bincount(owner, minlength=len(texts))
-    return np.column_stack([best, np.log1p(toxic), np.log1p(words)])
+    return np.column_stack([best, np.log1p(toxic), np.log1p(1000 * toxic / np.maximum(words, 1))])
 
 
 def _landmark_basis(words: list[str], table: np.ndarray, decay: float) -> np.ndarray:
@@ -233,7 +235,13 @@ def fit_words(
     weight = np.sqrt(words.toxic + words.clean).to_numpy()
     weight[~is_toxic & ~is_clean] = 0
     weight[is_toxic] *= toxic_weight * weight[is_clean].sum() / weight[is_toxic].sum()
-    machine = _fit_margin(_kernel(list(words.word), basis, table, decay) @ to_features, y, weight, ridge)
+    # Toxic examples also enter with a foreign letter at each inner place.
+    gapped = [(k, w[:i] + FOREIGN + w[i:]) for k, w in words.word[is_toxic].items() for i in range(1, len(w))]
+    example = np.array([*range(len(words)), *(k for k, _ in gapped)])
+    shares = np.ones(len(example))
+    shares[len(words) :] = [0.1 / (len(w) - 2) for _, w in gapped]
+    kernel = _kernel([*words.word, *(w for _, w in gapped)], basis, table, decay)
+    machine = _fit_margin(kernel @ to_features, y[example], weight[example] * shares, ridge)
     weights = (basis @ (to_features @ machine[:-1])).astype(np.float32)
     return ToxicityModel(letters, weights, float(machine[-1]), decay, np.zeros(4))
 
