@@ -11,6 +11,7 @@ of subsequence weights, and scoring a word costs a few table look-ups.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -132,31 +133,34 @@ def _landmark_basis(words: list[str], table: np.ndarray, decay: float) -> np.nda
             np.add.at(out[:, column], code, weight)
     cube = out.reshape(SYMBOLS, SYMBOLS, SYMBOLS, -1)
     cube[OTHER] = cube[:, OTHER] = cube[:, :, OTHER] = 0
-    return out / np.maximum(np.sqrt((out**2).sum(0)), 1e-6)
+    out /= np.maximum(np.sqrt(np.einsum("ij,ij->j", out, out)), 1e-6)
+    return out
 
 
-def _kernel(words: list[str], basis: np.ndarray, table: np.ndarray, decay: float) -> np.ndarray:
-    """Similarity of each word to each landmark."""
-    rows = []
+def _kernel(words: list[str], basis: np.ndarray, table: np.ndarray, decay: float) -> Iterator[np.ndarray]:
+    """Similarity of each word to each landmark, for 500 words at a time."""
     for i in range(0, len(words), 500):
         some = words[i : i + 500]
         part_starts = np.cumsum([0, *(len(w) + 1 for w in some[:-1])])
         symbols, starts, _ = _word_codes("\n" + "\n".join(some), part_starts, table)
-        rows.append(_word_sums(symbols, starts, basis, decay))
-    return np.vstack(rows).astype(float)
+        yield _word_sums(symbols, starts, basis, decay)
 
 
 def _fit_margin(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float, rounds: int = 30) -> np.ndarray:
-    """Linear machine with squared hinge loss by Newton steps; the last coefficient is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    """Linear machine with squared hinge loss by Newton steps; the last column of ``x`` is 1 for the bias."""
     penalty = ridge * np.eye(x.shape[1])
     penalty[-1, -1] = 1e-6
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
-        active = y * (x @ w) < 1
-        xa = x[active] * weight[active, None]
-        new = np.linalg.solve(xa.T @ x[active] + penalty, xa.T @ y[active])
-        if np.allclose(new, w, atol=1e-8):
+        active = np.flatnonzero(y * (x @ w.astype(x.dtype)) < 1)
+        left, right = penalty.copy(), np.zeros(len(w))
+        for i in range(0, len(active), 2_000):
+            some = active[i : i + 2_000]
+            weighted = x[some] * weight[some, None].astype(x.dtype)
+            left += weighted.T @ x[some]
+            right += weighted.T @ y[some]
+        new = np.linalg.solve(left, right)
+        if np.allclose(new, w, atol=1e-5):
             break
         w = new
     return w
@@ -224,7 +228,8 @@ def fit_words(
     counts = pd.Series(list("".join(suspects))).value_counts(sort=False)
     letters = "".join(sorted(counts.sort_values(ascending=False, kind="stable").index[: SYMBOLS - 2]))
     table = _symbol_table(letters)
-    closeness = _kernel(list(words.word), _landmark_basis(suspects, table, decay), table, decay).max(1)
+    similar = _kernel(list(words.word), _landmark_basis(suspects, table, decay), table, decay)
+    closeness = np.concatenate([k.max(1) for k in similar])
     decoys = words.word[is_clean].iloc[np.argsort(-closeness[is_clean], kind="stable")[: landmarks - len(suspects)]]
 
     basis = _landmark_basis([*suspects, *decoys], table, decay)
@@ -240,9 +245,11 @@ def fit_words(
     example = np.array([*range(len(words)), *(k for k, _ in gapped)])
     shares = np.ones(len(example))
     shares[len(words) :] = [0.1 / (len(w) - 2) for _, w in gapped]
-    kernel = _kernel([*words.word, *(w for _, w in gapped)], basis, table, decay)
-    machine = _fit_margin(kernel @ to_features, y[example], weight[example] * shares, ridge)
-    weights = (basis @ (to_features @ machine[:-1])).astype(np.float32)
+    features = np.ones((len(example), to_features.shape[1] + 1), np.float32)
+    for i, similar in enumerate(_kernel([*words.word, *(w for _, w in gapped)], basis, table, decay)):
+        features[500 * i : 500 * i + len(similar), :-1] = similar @ to_features
+    machine = _fit_margin(features, y[example], weight[example] * shares, ridge)
+    weights = basis @ (to_features @ machine[:-1]).astype(np.float32)
     return ToxicityModel(letters, weights, float(machine[-1]), decay, np.zeros(4))
 
 
