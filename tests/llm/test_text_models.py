@@ -29,11 +29,28 @@ def toxicity_model(spark):
     return toxicity.train_toxicity(docs, labels, landmarks=80)
 
 
-@pytest.mark.parametrize("text", ["what a moron he is", "st-up-id words", "m o r o n", "you cloown", "STUPID"])
+SMALL_SAMPLE = pytest.mark.xfail(reason="a machine trained on four insults misses a doubled letter")
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["what a moron he is", "st-up-id words", "m o r o n", "STUPID", pytest.param("you cloown", marks=SMALL_SAMPLE)],
+)
 def test_insults_with_gaps_and_insertions_are_toxic(toxicity_model, text):
     assert toxicity.text_evidence([text], toxicity_model)[0, 1] > 0
 
 
+def test_labelled_documents_teach_distorted_insults_and_held_out_labels(spark):
+    tables = sf_dir("sf0.1")
+    model = toxicity.train_on_labels(spark, tables)
+    distorted = ["cloown", "clowwn", "stuupid", "i-d-i-o-t", "stu*pid"]
+    assert (toxicity.text_evidence(distorted, model)[:, 1] > 0).all()
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(toxicity.fold("doc_id", 5) == 0)
+    texts = spark.read.parquet(f"{tables}/documents.parquet").join(labels, "doc_id").select("text", "toxic").toPandas()
+    toxic = toxicity.text_evidence(texts.text, model) @ model.curve[:-1] + model.curve[-1] >= 0
+    assert toxic[texts.toxic == 1].mean() > 0.75 and toxic[texts.toxic == 0].mean() < 0.02
+
+
 def test_clean_and_empty_texts_are_not_toxic(spark, toxicity_model):
     texts = [" ".join(PLAIN), "", None, "!!! 123", " ".join(PLAIN * 2000)]
     assert (toxicity.text_evidence(texts, toxicity_model)[:, 1] == 0).all()
