@@ -141,12 +141,12 @@ def cache_misses(questions: DataFrame, cache: DataFrame) -> DataFrame:
     """
     asked = hashed_questions(questions).where(F.col("q_hash").isNotNull())
     cached = cache.select("q_hash").where(F.col("q_hash").isNotNull())
-    missing = asked.join(cached, on="q_hash", how="left_anti")
-    return missing.groupBy("q_hash").agg(
+    distinct = asked.groupBy("q_hash").agg(
         F.min("question").alias("question"),
         F.count(F.lit(1)).alias("asked"),
         F.min("question_id").alias("first_question_id"),
     )
+    return distinct.join(cached, on="q_hash", how="left_anti")
 
 
 def recent_facts(bets: DataFrame, as_of=None, hours: float = 6, n: int = 5) -> Column:
