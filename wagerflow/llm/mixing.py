@@ -94,7 +94,8 @@ def fit_rates(
     domain's own tokens, over rates of at least ``min_rate``. The mix has as
     many tokens as the input, or as many as needed if no rate may be below 1.
     Domains without a weight or without tokens have no target. Where rates of
-    at least ``min_rate`` cannot meet the targets, the mix comes as close as it can.
+    at least ``min_rate`` cannot meet the targets, the descent ends once a step
+    no longer moves the totals; the mix is then as close as it can come.
     """
     if not domains:
         return []
@@ -119,7 +120,9 @@ def fit_rates(
         if max(map(abs, gaps)) < tolerance:
             break
         steps.append(gaps)
-        now = totals(steps)
+        before, now = now, totals(steps)
+        if all(abs(t - b) <= 0.1 * tolerance * n for t, b, n in zip(now, before, own)):
+            break
     return steps
 
 
