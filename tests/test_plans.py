@@ -70,3 +70,16 @@ def test_no_python_in_jvm_jobs(spark, job):
 def test_dq_checks_scan_once(spark):
     plan = _plan(quality.dq_report(spark, sf_dir("sf0.01")))
     assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("job", [ingest.dedupe_by_bet_id, ingest.dedupe_by_ingest_id], ids=lambda j: j.__name__)
+def test_dedupe_shuffles_keyed_rows_once(spark, job):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(job(spark, sf_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange") == 2  # one for the rows with a key, one for those without
+    assert "WindowGroupLimit" in plan
+    assert "Join" not in plan

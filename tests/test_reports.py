@@ -27,6 +27,10 @@ SQL_CASES = [
     (reporting.measures_by_dimension, reporting.MEASURES_BY_DIMENSION_SQL, False),
     (reporting.measures_by_user, reporting.MEASURES_BY_USER_SQL, False),
     (reporting.measures_by_game_day, reporting.MEASURES_BY_GAME_DAY_SQL, False),
+    (reporting.stake_anomalies, reporting.STAKE_ANOMALIES_SQL, True),
+    (reporting.open_liability_by_game, reporting.OPEN_LIABILITY_SQL, False),
+    (reporting.betting_sessions, reporting.BETTING_SESSIONS_SQL, False),
+    (reporting.weekly_retention, reporting.WEEKLY_RETENTION_SQL, False),
 ]
 
 

@@ -1,30 +1,29 @@
 """Removing repeated loads from the landing table.
 
 The broker redelivers messages and exports get re-run, so the same bet can land
-several times. Every dedupe here is an aggregate per key (partial aggregation
-collapses a hot key map-side) joined back to the rows; the join on a hot key is
-split by adaptive execution's skew handling instead of one task holding the
-whole group. Rows without a key never enter the keyed path, so a large block of
-null keys does not become one partition.
+several times. Rows are ranked within their key, which takes one shuffle: Spark
+already drops all but the best rows of a key in each input partition, so a key
+with very many loads sends few rows. Rows without a key never enter the keyed
+path, so a large block of null keys does not become one partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerflow.schemas import LANDING_COLUMNS
 
 
-def _keep_best(df: DataFrame, key: str, rank: Column) -> DataFrame:
-    """Rows of ``df`` (non-null ``key``) whose ``rank`` equals the smallest of their key.
+def _keep_best(rows: DataFrame, key: str, *order: Column) -> DataFrame:
+    """Distinct rows that come first in ``order`` within their ``key``, and all distinct rows without a key.
 
-    Distinct rows that tie on the smallest rank are all kept.
+    Distinct rows that tie for the first place are all kept.
     """
-    ranked = df.withColumn("_rank", rank)
-    best = ranked.groupBy(key).agg(F.min("_rank").alias("_best"))
-    kept = ranked.join(best, on=key, how="inner").where(F.col("_rank").eqNullSafe(F.col("_best")))
-    return kept.select(*df.columns)
+    place = F.rank().over(Window.partitionBy(key).orderBy(*order))
+    keyed = rows.where(F.col(key).isNotNull()).withColumn("_place", place)
+    best = keyed.where("_place = 1").drop("_place").distinct()
+    return best.unionByName(rows.where(F.col(key).isNull()).distinct())
 
 
 def dedupe_by_ingest_id(bets: DataFrame) -> DataFrame:
@@ -33,12 +32,7 @@ def dedupe_by_ingest_id(bets: DataFrame) -> DataFrame:
     Rows identical in all columns count once; rows without an ingest_id are
     all kept after that collapse.
     """
-    rows = bets.select(*LANDING_COLUMNS)
-    keyed = rows.where(F.col("ingest_id").isNotNull())
-    unkeyed = rows.where(F.col("ingest_id").isNull())
-    rank = F.struct(F.col("load_ts").isNull().alias("late"), F.col("load_ts"))
-    best = _keep_best(keyed, "ingest_id", rank)
-    return best.unionByName(unkeyed).distinct()
+    return _keep_best(bets.select(*LANDING_COLUMNS), "ingest_id", F.asc_nulls_last("load_ts"))
 
 
 def dedupe_by_bet_id(bets: DataFrame) -> DataFrame:
@@ -47,17 +41,8 @@ def dedupe_by_bet_id(bets: DataFrame) -> DataFrame:
     Identical rows count once; distinct rows that still tie are all kept.
     Rows without a bet_id are kept once per distinct row. Idempotent.
     """
-    rows = bets.select(*LANDING_COLUMNS)
-    keyed = rows.where(F.col("bet_id").isNotNull())
-    unkeyed = rows.where(F.col("bet_id").isNull())
-    rank = F.struct(
-        F.col("load_ts").isNull().alias("late"),
-        F.col("load_ts"),
-        F.col("ingest_id").isNull().alias("no_id"),
-        F.col("ingest_id"),
-    )
-    best = _keep_best(keyed, "bet_id", rank)
-    return best.unionByName(unkeyed).distinct()
+    order = F.asc_nulls_last("load_ts"), F.asc_nulls_last("ingest_id")
+    return _keep_best(bets.select(*LANDING_COLUMNS), "bet_id", *order)
 
 
 def keep_first_message(accepted: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagerflow.operators import reports, semantic
+from wagerflow.operators import players, reports, semantic
 from wagerflow.operators.windows import trailing
 from wagerflow.plans import REPORT_TIME
+from wagerflow.plans.ingest import DEDUPE_BY_BET_ID_SQL
 from wagerflow.schemas import LANDING_COLUMNS
 from wagerflow.sources.tables import read_table
 
@@ -229,3 +230,76 @@ SELECT game_id, CAST(event_ts AS DATE) AS event_date, {_MEASURES_SQL}
 FROM live_bets GROUP BY 1, 2
 """
 
+
+def stake_anomalies(spark: SparkSession, tables_dir: str, as_of=REPORT_TIME, factor: float = 10) -> DataFrame:
+    """Risk alert: games with far more stake in the last hour than usual this week."""
+    return players.stake_anomalies(_bets(spark, tables_dir), as_of, factor)
+
+
+STAKE_ANOMALIES_SQL = """
+SELECT game_id, hour_stake, CAST(week_stake AS DOUBLE) / 168 AS hourly_mean
+FROM (
+  SELECT game_id, sum(stake_amount) AS week_stake,
+         sum(stake_amount) FILTER (event_ts >= TIMESTAMPTZ '2024-01-30 22:30:00+00') AS hour_stake
+  FROM live_bets WHERE event_ts >= TIMESTAMPTZ '2024-01-23 23:30:00+00' GROUP BY game_id
+)
+WHERE hour_stake > 0 AND hour_stake * 168 > week_stake * 10
+ORDER BY hour_stake DESC, game_id
+"""
+
+
+def open_liability_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk exposure: what the book would owe on each game if all its open bets won."""
+    return players.open_liability(_bets(spark, tables_dir))
+
+
+OPEN_LIABILITY_SQL = """
+WITH newest AS (
+  SELECT * FROM live_bets WHERE bet_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY bet_id ORDER BY load_ts DESC NULLS LAST, ingest_id DESC NULLS LAST,
+    status DESC NULLS LAST, game_id DESC NULLS LAST, stake_amount DESC NULLS LAST, odds DESC NULLS LAST,
+    payout DESC NULLS LAST) = 1
+  UNION ALL SELECT DISTINCT * FROM live_bets WHERE bet_id IS NULL
+)
+SELECT game_id, count(*) AS open_bets, sum(stake_amount) AS stake,
+       sum(coalesce(CAST(payout AS DOUBLE), CAST(stake_amount AS DOUBLE) * odds)) AS payout,
+       sum(coalesce(CAST(payout AS DOUBLE), CAST(stake_amount AS DOUBLE) * odds)) - CAST(sum(stake_amount) AS DOUBLE) AS liability
+FROM newest WHERE status = 'placed' GROUP BY game_id
+"""
+
+
+def betting_sessions(spark: SparkSession, tables_dir: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Sittings of each account, for marketing and responsible-gambling review."""
+    return players.betting_sessions(_bets(spark, tables_dir), gap)
+
+
+BETTING_SESSIONS_SQL = f"""
+WITH bets AS ({DEDUPE_BY_BET_ID_SQL}),
+marked AS (
+  SELECT *, CASE WHEN event_ts - lag(event_ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM bets WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY event_ts)
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_ts RANGE UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT user_id, min(event_ts), max(event_ts), count(*), count(DISTINCT game_id), sum(stake_amount)
+FROM numbered GROUP BY user_id, session
+"""
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marketing cohorts by the week of an account's first bet."""
+    return players.weekly_retention(_bets(spark, tables_dir))
+
+
+WEEKLY_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', event_ts) AS DATE) AS week
+  FROM live_bets WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
+),
+cohorts AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM active),
+sizes AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_players FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS players,
+       any_value(cohort_players) AS cohort_players
+FROM cohorts JOIN sizes USING (cohort_week) GROUP BY cohort_week, weeks_later
+"""
