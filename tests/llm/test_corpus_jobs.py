@@ -140,6 +140,18 @@ def test_secrets_are_told_from_checksums(spark):
     assert secrets.scan(odd, model).count() == 0
 
 
+def test_every_credential_of_a_word_is_scored(spark):
+    a, b, c = "a1" * 20, "b2" * 20, "c3" * 20  # made up for the test
+    text = f'see the file {{"commit":"{a}","token":"{b}"}} or https://x.test/{"long/" * 5}?key={c} now'
+    found = secrets.candidates(spark.createDataFrame([(1, None, text)], "doc_id long, path string, text string"))
+    assert [(r.word, r.part, r.candidate, r.near) for r in found.orderBy("word", "part").collect()] == [
+        (3, 0, a, ["the", "file", "commit"]),
+        (3, 1, b, ["token", "or"]),
+        (5, 0, "test/" + "long/" * 5, ["commit", "token", "or", "https", "x"]),
+        (5, 1, "key=" + c, ["now"]),
+    ]
+
+
 def test_pages_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc)
     changes = [("bad.test", "spam", day(5), True), ("bad.test", "spam", day(5), False), ("bad.test", "spam", day(10), False),

@@ -1,10 +1,10 @@
 """Secret scan: a random forest tells leaked credentials from harmless long strings.
 
-Candidates are words that hold 20 or more characters of the kind keys are made
-of. The forest looks at a candidate's length and character transitions, at how
-much of it ordinary words cover, at the kind of file and at the words around
-it. It is trained on labelled findings, so checksums, commit ids and long
-ordinary words drop out. Only DataFrame operations and Spark ML are used.
+Candidates are runs of 20 or more characters of the kind keys are made of. The
+forest looks at a candidate's length and character transitions, at how much of
+it ordinary words cover, at the kind of file and at the words around it. It is
+trained on labelled findings, so checksums, commit ids and long ordinary words
+drop out. Only DataFrame operations and Spark ML are used.
 """
 
 from __future__ import annotations
@@ -42,8 +42,11 @@ class SecretModel:
 def candidates(documents: DataFrame) -> DataFrame:
     """Possible secrets in ``documents`` (doc_id, path, text) with the words around them.
 
-    One row per word that holds one, also for repeated ones; ``word`` is its
-    0-based number in the text. Null and empty texts have none.
+    One row each, also for repeated ones; ``word`` is the 0-based number of the
+    word in the text that holds it, and ``part`` its number among the
+    candidates of that word. Text between two candidates of a word, such as the
+    next key in JSON without spaces, counts as near the later one only. Null
+    and empty texts have none.
     """
     words = F.split("text", r"\s+")
     long_words = F.filter(
@@ -51,18 +54,32 @@ def candidates(documents: DataFrame) -> DataFrame:
     )
     found = documents.select("doc_id", "path", words.alias("words")).select(
         "doc_id", "path", F.explode(F.transform(long_words, lambda x: F.struct(
-            x.i.alias("i"), x.w.alias("w"), F.slice("words", F.greatest(x.i - 1, F.lit(1)), F.least(x.i, F.lit(2)) + 2).alias("near")
+            x.i.alias("i"),
+            F.regexp_extract_all(x.w, F.lit(KEY_CHARACTERS), F.lit(0)).alias("keys"),
+            F.split(x.w, KEY_CHARACTERS).alias("between"),
+            F.slice("words", F.greatest(x.i - 1, F.lit(1)), F.least(x.i, F.lit(2))).alias("before"),
+            F.get("words", x.i + 1).alias("after"),
         ))).alias("c")
     )
-    candidate = F.regexp_extract("c.w", KEY_CHARACTERS, 0)
-    around = F.regexp_replace(F.concat_ws(" ", "c.near"), KEY_CHARACTERS, " ")
-    return found.select(
+    # Only the outer candidates of a word get its neighbours, so rows stay small where a whole file is one word.
+    each = F.transform("c.keys", lambda key, k: F.struct(
+        key.alias("key"),
+        F.concat_ws(
+            " ",
+            F.when(k == 0, F.col("c.before")),
+            F.get("c.between", k),
+            F.when(k == F.size("c.keys") - 1, F.concat_ws(" ", F.get("c.between", k + 1), "c.after")),
+        ).alias("near"),
+    ))
+    around = F.regexp_replace("m.near", KEY_CHARACTERS, " ")
+    return found.select("doc_id", "path", "c.i", F.posexplode(each).alias("part", "m")).select(
         "doc_id",
         F.coalesce("path", F.lit("")).alias("path"),
-        F.col("c.i").alias("word"),
-        candidate.alias("candidate"),
+        F.col("i").alias("word"),
+        "part",
+        F.col("m.key").alias("candidate"),
         F.array_remove(F.split(F.lower(around), "[^a-z]+"), "").alias("near"),
-    ).where("candidate <> ''")
+    )
 
 
 def _features(found: DataFrame, dictionary: str) -> DataFrame:
@@ -121,6 +138,7 @@ def scan(documents: DataFrame, model: SecretModel) -> DataFrame:
         "doc_id",
         "path",
         "word",
+        "part",
         F.left("candidate", F.lit(4)).alias("preview"),
         F.sha2("candidate", 256).alias("digest"),
         score.alias("score"),
