@@ -83,6 +83,18 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
         assert row.is_first == (row.doc_id == 4)
 
 
+def test_a_part_known_from_elsewhere_does_not_hide_the_rest_of_a_passage(spark):
+    rng = random.Random(5)
+    passage = words(rng, 60)
+    middle = passage[100:240]
+    texts = [f"{words(rng, 50)} {middle} {words(rng, 50)}", f"{words(rng, 9)} {passage}", f"{words(rng, 30)} {passage}"]
+    found = repeats.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_bytes=200)
+    rows = [r for r in found.orderBy("start").collect() if r.doc_id == 1]
+    assert [r.is_first for r in rows] == [True, False, True]
+    assert all(a.start + a["size"] == b.start for a, b in zip(rows, rows[1:]))
+    assert rows[0]["size"] < 200 and rows[2]["size"] < 200 < sum(r["size"] for r in rows)
+
+
 @pytest.mark.parametrize("length", [1, 7, 64])
 def test_best_fit_rows_match_a_plain_search(length):
     rng = random.Random(length)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerflow.llm.common import read_table
@@ -82,42 +82,73 @@ def _chunk_frame(digests, owners, starts, sizes) -> pd.DataFrame:
     )
 
 
+PASSAGES = "doc_id long, start int, size int, first_doc_id long, is_first boolean"
+
+
+def _joined(pieces: list[tuple[int, int, int]]) -> list[list[int]]:
+    """Sorted pieces (start, end, first document) that touch or overlap as one each, with the lowest document."""
+    out: list[list[int]] = []
+    for start, end, first in pieces:
+        if out and start <= out[-1][1]:
+            out[-1][1:] = max(out[-1][1], end), min(out[-1][2], first)
+        else:
+            out.append([start, end, first])
+    return out
+
+
+def divided(doc_id: int, pieces: list[tuple[int, int, int]], min_bytes: int) -> Iterator[tuple]:
+    """Passages that shared pieces form, divided where another document holds the text first."""
+    known = _joined([p for p in pieces if p[2] < doc_id])
+    k = 0
+    for start, end, _ in _joined(pieces):
+        long_enough = end - start >= min_bytes
+        while k < len(known) and known[k][0] < end:
+            a, b, first = known[k]
+            if long_enough:
+                if start < a:
+                    yield doc_id, start, a - start, doc_id, True
+                yield doc_id, a, b - a, first, False
+            start, k = b, k + 1
+        if long_enough and start < end:
+            yield doc_id, start, end - start, doc_id, True
+
+
+def _passages(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """Passages of every document from its shared ``pieces`` (doc_id, start, end, first_doc_id)."""
+
+    def divide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for doc_id, *columns in zip(frame.doc_id, frame.start, frame.end, frame.first_doc_id):
+                found = sorted(zip(*(c.tolist() for c in columns)))
+                rows += divided(doc_id, found, min_bytes)
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "size", "first_doc_id", "is_first"])
+
+    lists = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "first_doc_id")).alias("p"))
+    return lists.select("doc_id", "p.start", "p.end", "p.first_doc_id").mapInPandas(divide, PASSAGES)
+
+
+def _shared(rows: DataFrame, *more) -> DataFrame:
+    """Digests that several documents hold, with the lowest of these."""
+    held = rows.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), *more)
+    return held.where("first_doc_id < last_doc_id").drop("last_doc_id")
+
+
 def repeated_passages(documents: DataFrame, *, mean_size: int = 32, min_bytes: int = 100) -> DataFrame:
     """Passages of ``documents`` (doc_id, text) of at least ``min_bytes`` that other documents hold too.
 
-    One row per passage: ``doc_id``, ``start`` and ``size`` in bytes of the
-    UTF-8 text, ``first_doc_id`` (lowest id that shares one of its chunks) and
-    ``is_first``, true if this document is the one that keeps the passage. The
-    ends of a shared passage that fill no whole chunk are not reported, about
-    ``mean_size`` bytes on each side. Null and empty texts and rows without an
-    id have no passages. Rows that repeat an id count as one document.
+    A passage is divided where documents with lower ids hold only a part of it.
+    One row per part, which may be shorter than ``min_bytes``: ``doc_id``,
+    ``start`` and ``size`` in bytes of the UTF-8 text, ``first_doc_id`` (lowest
+    id that shares some of it) and ``is_first``, true if this document is the
+    one that keeps the part. The ends of a shared passage that fill no whole
+    chunk are not reported, about ``mean_size`` bytes on each side. Null and
+    empty texts and rows without an id have no passages. Rows that repeat an
+    id count as one document.
     """
     chunks = document_chunks(documents, mean_size)
-    shared = (
-        chunks.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        .where("first_doc_id < last_doc_id")
-        .drop("last_doc_id")
-    )
-    in_document = Window.partitionBy("doc_id").orderBy("start")
-    is_first = F.col("doc_id") == F.col("first_doc_id")
-    follows = (F.lag(F.col("start") + F.col("size")).over(in_document) == F.col("start")) & (
-        F.lag(is_first).over(in_document) == is_first
-    )
-    return (
-        chunks.join(shared, "digest")
-        .select("doc_id", "start", "size", "first_doc_id", F.when(follows, 0).otherwise(1).alias("opens"))
-        .withColumn("run", F.sum("opens").over(in_document))
-        .groupBy("doc_id", "run")
-        .agg(
-            F.min("start").alias("start"),
-            F.sum("size").alias("size"),
-            F.min("first_doc_id").alias("first_doc_id"),
-            F.min(is_first).alias("is_first"),
-        )
-        .where(F.col("size") >= min_bytes)
-        .drop("run")
-    )
+    end = (F.col("start") + F.col("size")).alias("end")
+    return _passages(chunks.join(_shared(chunks), "digest").select("doc_id", "start", end, "first_doc_id"), min_bytes)
 
 
 def find_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
