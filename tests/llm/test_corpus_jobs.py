@@ -79,20 +79,54 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     found = repeats.repeated_passages(docs).collect()
     assert {r.doc_id for r in found} == {4, 9, 30}
     for row in found:
-        assert texts[row.doc_id].encode()[row.start : row.start + row["size"]].decode().strip() in passage
+        text = texts[row.doc_id].encode()[row.start : row.start + row["size"]].decode()
+        # Every copy stands between a space and " w", which therefore belong to the shared text.
+        assert f" {passage} w" in text and any(text in texts[i] for i in {4, 9, 30} - {row.doc_id})
         assert row.is_first == (row.doc_id == 4)
 
 
 def test_a_part_known_from_elsewhere_does_not_hide_the_rest_of_a_passage(spark):
     rng = random.Random(5)
     passage = words(rng, 60)
-    middle = passage[100:240]
+    middle = passage[70:250]
     texts = [f"{words(rng, 50)} {middle} {words(rng, 50)}", f"{words(rng, 9)} {passage}", f"{words(rng, 30)} {passage}"]
-    found = repeats.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_bytes=200)
+    found = repeats.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     rows = [r for r in found.orderBy("start").collect() if r.doc_id == 1]
     assert [r.is_first for r in rows] == [True, False, True]
     assert all(a.start + a["size"] == b.start for a, b in zip(rows, rows[1:]))
-    assert rows[0]["size"] < 200 and rows[2]["size"] < 200 < sum(r["size"] for r in rows)
+    assert rows[0]["size"] < 100 and rows[2]["size"] < 100 and sum(r["size"] for r in rows) >= len(passage)
+
+
+def test_passages_match_a_plain_search_of_all_windows(spark):
+    rng = random.Random(6)
+    shared = [words(rng, 40)[:n] for n in (99, 100, 101, 120, 150, 200)] + ["é🙂ü" * 12 + words(rng, 8), "-" * 150]
+    texts = [f"{words(rng, 9)}é{rng.choice(shared)}ß{words(rng, 9)}🙂{rng.choice(shared)}é" for _ in range(60)]
+    rows = [*enumerate(texts), (3, texts[3])]  # a repeated row
+    found: dict[int, set] = {i: set() for i in range(60)}
+    for r in repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        part = {(b, r.is_first) for b in range(r.start, r.start + r["size"])}
+        assert not part & found[r.doc_id]
+        found[r.doc_id] |= part
+    holders: dict[bytes, set] = {}
+    data = [t.encode() for t in texts]
+    for i, d in enumerate(data):
+        for k in range(len(d) - 99):
+            holders.setdefault(d[k : k + 100], set()).add(i)
+    for i, d in enumerate(data):
+        inside, known = set(), set()
+        for k in range(len(d) - 99):
+            held = holders[d[k : k + 100]]
+            if len(held) > 1:
+                a, b = k, k + 100
+                while d[a] & 0xC0 == 0x80:
+                    a += 1
+                while b < len(d) and d[b] & 0xC0 == 0x80:
+                    b -= 1
+                inside |= set(range(a, b))
+                known |= set(range(a, b)) if min(held) < i else set()
+        runs = "".join("x" if b in inside else " " for b in range(len(d))).split(" ")
+        assert all(len(r) >= 100 for r in runs if r)
+        assert found[i] == {(b, b not in known) for b in inside}
 
 
 @pytest.mark.parametrize("length", [1, 7, 64])
