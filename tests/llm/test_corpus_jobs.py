@@ -40,6 +40,15 @@ def test_benchmark_passages_match_a_plain_search(spark, block_bytes):
         assert (row.found.n_words, row.n_hit, row.found["items"]) == (len(text), len(hit), sorted(ids))
 
 
+def test_benchmark_tables_are_not_built_outside_the_tasks(spark, monkeypatch):
+    def fail(*args):
+        raise AssertionError("the whole benchmark was read into one process")
+
+    monkeypatch.setattr(decontamination.Patterns, "__init__", fail)
+    rows = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    decontamination.find_test_items(rows, rows, "found")
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(2)
     base = [words(rng, 120) for _ in range(15)]

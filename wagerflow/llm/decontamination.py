@@ -12,15 +12,20 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerflow.llm.common import read_table
+from wagerflow.llm.common import read_table, stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: The same words before they are lower-cased, for Spark's expressions.
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
@@ -90,17 +95,44 @@ def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[object, str]]]:
-    """Items in blocks of about ``block_bytes`` of text; only one block is in memory at a time."""
-    block, size = [], 0
-    for item in benchmark.where(F.col("text").isNotNull()).select("item_id", "text").toLocalIterator():
-        block.append((item.item_id, item.text))
-        size += len(item.text)
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words."""
+    out = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for k in range(size):
+        out = out * FACTOR + hashes[k : k + len(out)]
+    return (out ^ (out >> np.uint64(32))) * FACTOR
+
+
+def _keys(text: str | None, window: int, short: list[int] | None) -> np.ndarray:
+    """Keys that a text shares with every text that holds one of its windows.
+
+    For a full window it is the smallest hash of half as many words inside it,
+    so neighbouring windows mostly have the same key. Windows of items shorter
+    than that are keys as a whole; ``short`` lists their lengths for a
+    document, and is None for an item.
+    """
+    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words_of(text)], np.uint64)
+    if short is None:
+        short = [len(hashes)] if 0 < len(hashes) < window else []
+    half = (window + 1) // 2
+    grams = _grams(hashes, half)
+    n = max(len(hashes) - window + 1, 0)
+    smallest = grams[:n]
+    for k in range(1, window - half + 1):
+        smallest = np.minimum(smallest, grams[k : k + n])
+    return np.unique(np.concatenate([smallest, *(_grams(hashes, size) for size in short)])).view(np.int64)
+
+
+def _keyed(texts: DataFrame, window: int, short: list[int] | None) -> DataFrame:
+    """One row per key of ``texts`` (digest, text)."""
+
+    def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [_keys(text, window, short) for text in frame.text]
+            if found:
+                yield pd.DataFrame({"digest": np.repeat(frame.digest.to_numpy(), [len(k) for k in found]), "key": np.concatenate(found)})
+
+    return texts.mapInPandas(keys, "digest binary, key long")
 
 
 def find_test_items(
@@ -109,7 +141,7 @@ def find_test_items(
     output: str,
     *,
     window: int = 10,
-    block_bytes: int = 16_000_000,
+    block_bytes: int = 1_000_000,
 ) -> DataFrame:
     """``documents`` with a column ``output`` of the benchmark items that their text holds.
 
@@ -117,38 +149,69 @@ def find_test_items(
     that occurrences cover, perhaps overlapping) and ``items`` (ids as text,
     sorted). An item of fewer words than ``window`` is one window; items
     without words and null texts never match, and repeated items count once.
-    Documents are searched against the items in blocks of ``block_bytes`` of
-    text, so a benchmark of any size needs the memory of one block.
+    A join on hashed words finds the items that a document may hold, and only
+    these are searched for, in blocks of ``block_bytes`` of text. So no process
+    needs the memory of the whole benchmark.
     """
-    sc = documents.sparkSession.sparkContext
-    blocks = _item_blocks(benchmark, block_bytes)
-    out = documents.withColumn(output, _search(sc.broadcast(Patterns(next(blocks, []), window)))("text"))
-    for items in blocks:
-        more = _search(sc.broadcast(Patterns(items, window)))("text")
-        out = out.withColumn("_more", more).withColumn(
-            output,
+    digest = F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest")
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text", digest)
+    n_words = F.regexp_count("text", F.lit(ANY_CASE_WORD))
+    short = [r.n for r in items.select(n_words.alias("n")).where(F.col("n").between(1, window - 1)).distinct().collect()]
+    item_keys = stored(_keyed(items.select("digest", "text"), window, None).distinct().withColumnRenamed("digest", "item"), "item-keys")
+    texts = documents.where("text is not null").select(digest, "text")
+    pairs = _keyed(texts, window, short).join(item_keys, "key").select("digest", "item").distinct()
+    possible = stored(
+        pairs.join(items.select(F.col("digest").alias("item"), "item_id", "text"), "item")
+        .groupBy(F.col("digest").alias("_digest"))
+        .agg(F.collect_set(F.struct("item_id", "text")).alias("_possible")),
+        "possible-items",
+    )
+    found = F.when(F.col("_possible").isNotNull(), F.col("text"))
+    return (
+        documents.join(possible, digest == F.col("_digest"), "left")
+        .withColumn("_found", _search(window, block_bytes)(found, F.col("_possible.item_id"), F.col("_possible.text")))
+        .select(
+            *(documents[c] for c in documents.columns),
             F.struct(
-                F.col(output).n_words.alias("n_words"),
-                F.concat(F.col(output).spans, F.col("_more.spans")).alias("spans"),
-                F.array_sort(F.array_union(F.col(output)["items"], F.col("_more.items"))).alias("items"),
-            ),
-        ).drop("_more")
-    return out
+                F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"),
+                F.col("_found.spans").alias("spans"),
+                F.col("_found")["items"].alias("items"),
+            ).alias(output),
+        )
+    )
 
 
-def _search(shared):
-    @F.pandas_udf("n_words long, spans array<array<int>>, items array<string>")
-    def search(texts: pd.Series) -> pd.DataFrame:
+def _search(window: int, block_bytes: int):
+    @F.pandas_udf("spans array<array<int>>, items array<string>")
+    def search(texts: pd.Series, ids: pd.Series, items: pd.Series) -> pd.DataFrame:
         rows = []
-        for text in texts:
-            words = words_of(text)
-            spans, items = shared.value.search(words)
-            rows.append((len(words), _merged(spans), sorted(map(str, items))))
-        return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+        for text, *possible in zip(texts, ids, items):
+            spans, found = [], set()
+            if text:
+                words = words_of(text)
+                for block in _blocks(zip(*possible), block_bytes):
+                    more, held = Patterns(block, window).search(words)
+                    spans += more
+                    found |= held
+            rows.append((_merged(spans), sorted(found)))
+        return pd.DataFrame(rows, columns=["spans", "items"])
 
     return search
 
 
+def _blocks(items: Iterable[tuple[str, str]], block_bytes: int) -> Iterator[list[tuple[str, str]]]:
+    """Items in blocks of about ``block_bytes`` of text."""
+    block, size = [], 0
+    for item in items:
+        block.append(item)
+        size += len(item[1])
+        if size >= block_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def _n_hit(spans):
     """Words that spans cover, counting words of overlapping spans once."""
     merged = F.aggregate(
