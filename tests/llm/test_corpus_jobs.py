@@ -138,6 +138,14 @@ def test_passages_match_a_plain_search_of_all_windows(spark):
         assert found[i] == {(b, b not in known) for b in inside}
 
 
+def test_a_repeated_row_changes_no_passage(spark):
+    rng = random.Random(7)
+    passage = words(rng, 60)
+    rows = [(i, f"{words(rng, 9)} {passage} {words(rng, 9)}") for i in range(3)]
+    once, twice = (repeats.repeated_passages(spark.createDataFrame(r, "doc_id long, text string")) for r in (rows, rows + rows[1:2]))
+    assert sorted(once.collect()) == sorted(twice.collect())
+
+
 @pytest.mark.parametrize("length", [1, 7, 64])
 def test_best_fit_rows_match_a_plain_search(length):
     rng = random.Random(length)
