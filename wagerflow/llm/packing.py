@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from wagerflow.llm.common import read_table
 
 #: How the byte-pair vocabularies expect text to be cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Blanks as ``SPLIT`` sees them, in runs that are too long for its search.
+LONG_BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 #: Vocabularies of up to 65,536 ids and rows of up to 65,536 tokens fit.
 ID = np.dtype("<u2")
 
@@ -78,13 +81,28 @@ def best_fit_rows(sizes: list[int], length: int) -> list[list[int]]:
 
 
 def byte_pair_encoder(ranks_path: str):
-    """(function from text to ids, id that ends a document) of a byte-pair rank file."""
+    """(function from text to ids, id that ends a document) of a byte-pair rank file.
+
+    A run of blanks is one piece up to its last blank, which belongs to what
+    follows. Very long runs are cut out by this rule before the search for
+    pieces, whose stack they would overflow; the ids stay the same.
+    """
     import tiktoken
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary, len(ranks)
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for run in LONG_BLANK.finditer(text) if len(text) >= 10_000 else ():
+            last = run.end() if run.end() == len(text) else run.end() - 1
+            ids += encoding.encode_ordinary(text[done : run.start()])
+            ids += encoding._encode_single_piece(text[run.start() : last])
+            done = last
+        return ids + encoding.encode_ordinary(text[done:]) if done else encoding.encode_ordinary(text)
+
+    return encode, len(ranks)
 
 
 PACKED = "doc_ids array<long>, doc_offsets array<int>, cu_seqlens array<int>, input_ids binary, position_ids binary"
