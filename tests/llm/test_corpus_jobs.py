@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import random
 
 import numpy as np
@@ -18,15 +19,15 @@ def words(rng, n, size=4000):
     return " ".join(f"w{rng.randrange(size)}" for _ in range(n))
 
 
-@pytest.mark.parametrize("block_bytes", [30, 10**6])
-def test_benchmark_passages_match_a_plain_search(spark, block_bytes):
+@pytest.mark.parametrize("slots", [4, 1 << 20])
+def test_benchmark_passages_match_a_plain_search(spark, slots):
     rng = random.Random(1)
     items = [(i, words(rng, n, 6)) for i, n in enumerate([3, 12, 15, 1, 0, 11])] + [(9, None), (0, "w1 w1")]
     texts = [words(rng, rng.randrange(60), 6) for _ in range(60)] + [None, "", "W1 w2, W3!", items[2][1].upper()]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, items int")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    found = decontamination.find_test_items(docs, bench, "found", block_bytes=block_bytes)
-    n_hit = decontamination._n_hit(F.col("found.spans"))
+    found = decontamination.find_test_items(docs, bench, "found", slots=slots)
+    n_hit = decontamination.covered_words(F.col("found.spans"))
     for row in found.select("text", "found", n_hit.alias("n_hit"), "items").collect():
         text, hit, ids = decontamination.words_of(row.text), set(), set()
         for item_id, item in items:
@@ -40,13 +41,39 @@ def test_benchmark_passages_match_a_plain_search(spark, block_bytes):
         assert (row.found.n_words, row.n_hit, row.found["items"]) == (len(text), len(hit), sorted(ids))
 
 
-def test_benchmark_tables_are_not_built_outside_the_tasks(spark, monkeypatch):
-    def fail(*args):
-        raise AssertionError("the whole benchmark was read into one process")
-
-    monkeypatch.setattr(decontamination.Patterns, "__init__", fail)
-    rows = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
-    decontamination.find_test_items(rows, rows, "found")
+def test_a_phrase_of_thousands_of_items_is_one_row_per_document(spark):
+    rng = random.Random(8)
+    phrase = words(rng, 10)
+    bench = spark.range(3000).select(F.col("id").alias("item_id"), F.concat(F.lit(phrase + " own"), "id").alias("text"))
+    texts = spark.range(200).select(F.concat(F.lit(phrase + " w"), "id").alias("text"))
+    search = decontamination.ItemSearch(bench)
+    found = search.passages(texts.select("text", F.md5("text").alias("digest"), search.scan("text").alias("scan"))).cache()
+    assert found.agg(F.count("*"), F.sum(F.size("spans") + F.size("held_by"))).first()[:] == (200, 400)
+    assert [len(r["items"]) for r in search.items_of(found).collect()] == [3000]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
+def test_contamination_report_equals_a_plain_search(spark, tables):
+    read = lambda name: spark.read.parquet(f"{sf_dir(tables)}/{name}.parquet")
+    windows: dict[tuple, set] = {}
+    for r in read("benchmark").collect():
+        own = decontamination.words_of(r.text)
+        for i in range(max(len(own) - 9, 1) if own else 0):
+            windows.setdefault(tuple(own[i : i + 10]), set()).add(str(r.item_id))
+    lengths = {len(w) for w in windows}
+    texts = {r.doc_id: decontamination.words_of(r.text) for r in read("documents").collect()}
+    rows = decontamination.contamination_report(spark, sf_dir(tables)).collect()
+    assert len(rows) == len(texts) and any(r.contaminated for r in rows)
+    for r in rows:
+        own, hit, ids = texts[r.doc_id], set(), set()
+        for n in lengths:
+            for i in range(len(own) - n + 1):
+                held = windows.get(tuple(own[i : i + n]))
+                if held:
+                    hit |= set(range(i, i + n))
+                    ids |= held
+        digest = hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()
+        assert tuple(r)[1:] == (len(own), len(hit), len(ids), digest, bool(hit))
 
 
 def test_near_duplicates_match_all_pairs(spark):

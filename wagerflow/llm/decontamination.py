@@ -1,218 +1,219 @@
 """Benchmark decontamination: finds passages of test items in documents by Wu-Manber search.
 
-The patterns are windows of consecutive item words. Text and patterns are
-sequences of word numbers, so a block is a pair of neighbouring words. A shift
-table says how far the search may move on when a block ends at the current
-word; most blocks of a text occur in no pattern, and the search then skips
-almost a whole window. Where the shift is 0, the bucket of the block lists the
-patterns that end with it, and a direct comparison confirms them.
+The patterns are windows of consecutive item words, and a block is a pair of
+neighbouring words. A shift table of fixed size says, for the hash of each
+block, how many words may still follow it in a pattern. A block with a shift
+of 5 so rules out that any pattern ends within the next 5 words, and a block
+that no pattern holds rules out almost a whole window. Few positions are left;
+the bucket of the words before such a position selects the patterns that may
+end there, and a comparison of the words confirms them.
+
+Documents are only read and never moved. The shift table is all that a task
+needs of the benchmark; patterns and possible positions meet in a join.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerflow.llm.common import read_table, stored
+from wagerflow.llm.words import ALPHANUMERIC, LOWER, Texts, text_groups, word_hashes
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-#: The same words before they are lower-cased, for Spark's expressions.
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+CAPITALS = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
 def words_of(text: str | None) -> list[str]:
     """Lower-cased words: runs of ASCII letters, digits and any characters beyond ASCII."""
-    return WORD.findall(text.translate(LOWER)) if text else []
+    return WORD.findall(text.translate(CAPITALS)) if text else []
 
 
-class Patterns:
-    """Shift tables and suffix buckets for the windows of a set of test items.
+def _blocks(hashes: np.ndarray, length: int, slots: int) -> np.ndarray:
+    """Slot of the block that ends with each word: the word and the one before it, or the word alone for patterns of one."""
+    mixed = hashes.copy()
+    if length > 1:
+        mixed[1:] += (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * FACTOR
+    return ((mixed * FACTOR) >> np.uint64(20)) & np.uint64(slots - 1)
 
-    Windows of equal length share a table. Only items shorter than a full
-    window have other lengths, so there are at most ``window`` tables.
+
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Every window of every item: ``words`` in lower case, joined by blanks, and ``item_id`` as text."""
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for item_id, text in zip(frame.item_id, frame.text):
+                words = words_of(text)
+                size = min(window, len(words))
+                rows += [(item_id, " ".join(words[i : i + size])) for i in range(len(words) - size + 1 if words else 0)]
+            yield pd.DataFrame(rows, columns=["item_id", "words"])
+
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    return items.mapInPandas(cut, "item_id string, words string")
+
+
+def shift_tables(benchmark: DataFrame, window: int, slots: int) -> dict[int, np.ndarray]:
+    """Shift table for each pattern length: ``window``, and that of items with fewer words.
+
+    Each has ``slots`` entries of a byte, however large the benchmark is.
+    Blocks with the same slot share the smaller shift.
     """
 
-    def __init__(self, items: list[tuple[object, str | None]], window: int):
-        self.numbers: dict[str, int] = {}
-        by_length: dict[int, dict[tuple[int, ...], set]] = defaultdict(lambda: defaultdict(set))
-        for item_id, text in items:
-            words = [self.numbers.setdefault(w, len(self.numbers)) for w in words_of(text)]
-            length = min(window, len(words))
-            for i in range(len(words) - length + 1 if words else 0):
-                by_length[length][tuple(words[i : i + length])].add(item_id)
-        self.tables = [(length, *self._tables(length, found)) for length, found in sorted(by_length.items())]
-
-    @staticmethod
-    def _tables(length: int, patterns: dict[tuple[int, ...], set]):
-        shift: dict[tuple[int, ...], int] = {}
-        bucket: dict[tuple[int, ...], list] = defaultdict(list)
-        size = min(2, length)
-        for words, items in patterns.items():
-            for end in range(size, length + 1):
-                block = words[end - size : end]
-                shift[block] = min(shift.get(block, length), length - end)
-            bucket[words[-size:]].append((list(words), items))
-        return size, shift, dict(bucket)
-
-    def search(self, words: list[str]) -> tuple[list[tuple[int, int]], set]:
-        """Spans of words that occurrences cover, and the items that occur."""
-        get = self.numbers.get
-        text = [get(w, -1) for w in words]
-        spans, found = [], set()
-        for length, size, shift, bucket in self.tables:
-            skip = length - size + 1
-            end, n = length, len(text)
-            while end <= n:
-                block = tuple(text[end - size : end])
-                step = shift.get(block, skip)
-                if step == 0:
-                    start = end - length
-                    for pattern, items in bucket[block]:
-                        if text[start:end] == pattern:
-                            spans.append((start, end))
-                            found |= items
-                    step = 1
-                end += step
-        return spans, found
-
-
-def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
-    out: list[list[int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], end)
-        else:
-            out.append([start, end])
-    return out
-
-
-def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` words."""
-    out = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
-    for k in range(size):
-        out = out * FACTOR + hashes[k : k + len(out)]
-    return (out ^ (out >> np.uint64(32))) * FACTOR
-
-
-def _keys(text: str | None, window: int, short: list[int] | None) -> np.ndarray:
-    """Keys that a text shares with every text that holds one of its windows.
-
-    For a full window it is the smallest hash of half as many words inside it,
-    so neighbouring windows mostly have the same key. Windows of items shorter
-    than that are keys as a whole; ``short`` lists their lengths for a
-    document, and is None for an item.
+    def shifts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_groups(batch.column("text")):
+                starts, ends, first = texts.words(ALPHANUMERIC)
+                hashes = word_hashes(texts.data, starts, ends, LOWER)
+                for a, b in zip(first[:-1], first[1:]):
+                    length = int(min(window, b - a))
+                    if length:
+                        place = np.arange(min(2, length) - 1, b - a)
+                        slot = _blocks(hashes[a:b], length, slots)[place].astype(np.int64)
+                        shift = np.maximum(length - 1 - place, 0)
+                        columns = [pa.array(np.full(len(place), length)), pa.array(slot), pa.array(shift)]
+                        yield pa.RecordBatch.from_arrays(columns, names=["length", "slot", "shift"])
+
+    found = (
+        benchmark.where("item_id is not null")
+        .select("text")
+        .mapInArrow(shifts, "length long, slot long, shift long")
+        .groupBy("length", "slot")
+        .agg(F.min("shift").alias("shift"))
+        .toPandas()
+    )
+    tables = {}
+    for length, rows in found.groupby("length"):
+        table = np.full(slots, length - min(2, length) + 1, np.uint8)
+        table[rows.slot] = rows["shift"]
+        tables[int(length)] = table
+    return tables
+
+
+def possible_ends(hashes: np.ndarray, place: np.ndarray, length: int, shifts: np.ndarray) -> np.ndarray:
+    """Words at which a pattern of ``length`` words may end; ``place`` is each word's number in its text.
+
+    Each block rules out the words before the one that its shift leads to. A
+    block over the border of two texts only rules out words too near to the
+    start of a text for a whole pattern.
+    """
+    at = np.arange(len(hashes))
+    leads_to = np.maximum.accumulate(at + shifts[_blocks(hashes, length, len(shifts))])
+    return np.flatnonzero((leads_to <= at) & (place >= length - 1))
+
+
+SCAN = pa.struct(
+    [("n_words", pa.int64()), ("windows", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.string())])))]
+)
+
+
+def _windows(texts: Texts, tables: dict[int, np.ndarray]) -> tuple[np.ndarray, list[list[dict]]]:
+    """Number of words of each text, and the windows where a pattern may stand."""
+    starts, ends, first = texts.words(ALPHANUMERIC)
+    hashes = word_hashes(texts.data, starts, ends, LOWER)
+    counts = np.diff(first)
+    place = np.arange(len(starts)) - np.repeat(first[:-1], counts)
+    found: list[list[dict]] = [[] for _ in counts]
+    for length, shifts in tables.items():
+        if len(starts) < length:
+            continue
+        last = possible_ends(hashes, place, length, shifts)
+        for k, owner in zip(last.tolist(), (np.searchsorted(first, last, "right") - 1).tolist()):
+            words = [bytes(texts.data[starts[i] : ends[i]]).decode() for i in range(k - length + 1, k + 1)]
+            end = int(place[k]) + 1
+            found[owner].append({"start": end - length, "end": end, "words": " ".join(words).translate(CAPITALS)})
+    return counts, found
+
+
+def _scan(tables: dict[int, np.ndarray]):
+    @F.arrow_udf("n_words long, windows array<struct<start: int, end: int, words: string>>")
+    def scan(column: pa.Array) -> pa.Array:
+        counts, windows = np.zeros(len(column), np.int64), []
+        for texts in text_groups(column):
+            counts[texts.rows], found = _windows(texts, tables)
+            windows += found
+        return pa.StructArray.from_arrays([pa.array(counts), pa.array(windows, SCAN.field("windows").type)], fields=list(SCAN))
+
+    return scan
+
+
+class ItemSearch:
+    """Search for the items of a ``benchmark`` (item_id, text) in documents.
+
+    A window is ``window`` consecutive words of an item; an item with fewer
+    words is one window. Items without words or an id and null texts never
+    match; repeated items count once.
     """
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words_of(text)], np.uint64)
-    if short is None:
-        short = [len(hashes)] if 0 < len(hashes) < window else []
-    half = (window + 1) // 2
-    grams = _grams(hashes, half)
-    n = max(len(hashes) - window + 1, 0)
-    smallest = grams[:n]
-    for k in range(1, window - half + 1):
-        smallest = np.minimum(smallest, grams[k : k + n])
-    return np.unique(np.concatenate([smallest, *(_grams(hashes, size) for size in short)])).view(np.int64)
-
-
-def _keyed(texts: DataFrame, window: int, short: list[int] | None) -> DataFrame:
-    """One row per key of ``texts`` (digest, text)."""
-
-    def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [_keys(text, window, short) for text in frame.text]
-            if found:
-                yield pd.DataFrame({"digest": np.repeat(frame.digest.to_numpy(), [len(k) for k in found]), "key": np.concatenate(found)})
 
-    return texts.mapInPandas(keys, "digest binary, key long")
+    def __init__(self, benchmark: DataFrame, *, window: int = 10, slots: int = 1 << 22):
+        self.scan = _scan(shift_tables(benchmark, window, slots))
+        held = _item_windows(benchmark, window).groupBy("words").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        # Windows that the same items hold share a number, so a phrase of thousands of items is one value in a document.
+        held = stored(held.withColumn("held_by", F.xxhash64("items", F.lit(7))), "benchmark-windows")
+        self.windows = held.select("words", "held_by")
+        self.items = held.groupBy("held_by").agg(F.first("items").alias("items"))
+
+    def passages(self, scanned: DataFrame) -> DataFrame:
+        """Confirmed windows of the texts in ``scanned`` (digest, scan): ``digest``, ``spans`` and ``held_by`` lists."""
+        possible = scanned.where(F.size("scan.windows") > 0).dropDuplicates(["digest"])
+        return (
+            possible.select("digest", F.inline("scan.windows"))
+            .join(self.windows, "words")
+            .groupBy("digest")
+            .agg(F.collect_list(F.array("start", "end")).alias("spans"), F.sort_array(F.collect_set("held_by")).alias("held_by"))
+        )
+
+    def items_of(self, passages: DataFrame) -> DataFrame:
+        """Sorted ``items`` of each distinct ``held_by`` list, made once for all documents that share it."""
+        return (
+            passages.select(F.col("held_by").alias("lists"))
+            .distinct()
+            .select("lists", F.explode("lists").alias("held_by"))
+            .join(self.items, "held_by")
+            .select("lists", F.explode("items").alias("item"))
+            .groupBy("lists")
+            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+            .withColumnRenamed("lists", "held_by")
+        )
 
 
-def find_test_items(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    output: str,
-    *,
-    window: int = 10,
-    block_bytes: int = 1_000_000,
-) -> DataFrame:
+def _digest(text: str = "text"):
+    return F.unhex(F.md5(F.col(text).cast("binary")))
+
+
+def find_test_items(documents: DataFrame, benchmark: DataFrame, output: str, *, window: int = 10, slots: int = 1 << 22) -> DataFrame:
     """``documents`` with a column ``output`` of the benchmark items that their text holds.
 
     It is a struct of ``n_words``, ``spans`` (word ranges [first, after last]
-    that occurrences cover, perhaps overlapping) and ``items`` (ids as text,
-    sorted). An item of fewer words than ``window`` is one window; items
-    without words and null texts never match, and repeated items count once.
-    A join on hashed words finds the items that a document may hold, and only
-    these are searched for, in blocks of ``block_bytes`` of text. So no process
-    needs the memory of the whole benchmark.
+    of the windows that occur, perhaps overlapping) and ``items`` (ids as text,
+    sorted). Null texts have no words. Rows that repeat stay as they are.
     """
-    digest = F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest")
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text", digest)
-    n_words = F.regexp_count("text", F.lit(ANY_CASE_WORD))
-    short = [r.n for r in items.select(n_words.alias("n")).where(F.col("n").between(1, window - 1)).distinct().collect()]
-    item_keys = stored(_keyed(items.select("digest", "text"), window, None).distinct().withColumnRenamed("digest", "item"), "item-keys")
-    texts = documents.where("text is not null").select(digest, "text")
-    pairs = _keyed(texts, window, short).join(item_keys, "key").select("digest", "item").distinct()
-    possible = stored(
-        pairs.join(items.select(F.col("digest").alias("item"), "item_id", "text"), "item")
-        .groupBy(F.col("digest").alias("_digest"))
-        .agg(F.collect_set(F.struct("item_id", "text")).alias("_possible")),
-        "possible-items",
-    )
-    found = F.when(F.col("_possible").isNotNull(), F.col("text"))
+    search = ItemSearch(benchmark, window=window, slots=slots)
+    passages = stored(search.passages(documents.select(_digest().alias("digest"), search.scan("text").alias("scan"))), "passages")
+    known = passages.join(search.items_of(passages), "held_by").select(F.col("digest").alias("_digest"), "spans", "items")
+    empty = F.array()
     return (
-        documents.join(possible, digest == F.col("_digest"), "left")
-        .withColumn("_found", _search(window, block_bytes)(found, F.col("_possible.item_id"), F.col("_possible.text")))
+        documents.withColumn("_scan", search.scan("text"))
+        .join(known, _digest() == F.col("_digest"), "left")
         .select(
             *(documents[c] for c in documents.columns),
             F.struct(
-                F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"),
-                F.col("_found.spans").alias("spans"),
-                F.col("_found")["items"].alias("items"),
+                F.col("_scan.n_words").alias("n_words"),
+                F.coalesce(known["spans"], empty.cast("array<array<int>>")).alias("spans"),
+                F.coalesce(known["items"], empty.cast("array<string>")).alias("items"),
             ).alias(output),
         )
     )
 
 
-def _search(window: int, block_bytes: int):
-    @F.pandas_udf("spans array<array<int>>, items array<string>")
-    def search(texts: pd.Series, ids: pd.Series, items: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, *possible in zip(texts, ids, items):
-            spans, found = [], set()
-            if text:
-                words = words_of(text)
-                for block in _blocks(zip(*possible), block_bytes):
-                    more, held = Patterns(block, window).search(words)
-                    spans += more
-                    found |= held
-            rows.append((_merged(spans), sorted(found)))
-        return pd.DataFrame(rows, columns=["spans", "items"])
-
-    return search
-
-
-def _blocks(items: Iterable[tuple[str, str]], block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """Items in blocks of about ``block_bytes`` of text."""
-    block, size = [], 0
-    for item in items:
-        block.append(item)
-        size += len(item[1])
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _n_hit(spans):
+def covered_words(spans):
     """Words that spans cover, counting words of overlapping spans once."""
     merged = F.aggregate(
         F.array_sort(spans),
@@ -227,20 +228,28 @@ def _n_hit(spans):
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words inside benchmark passages, and which items occur."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = find_test_items(documents, read_table(spark, tables_dir, "benchmark"), "found")
-    items = F.col("found")["items"]
-    return found.select(
+    search = ItemSearch(read_table(spark, tables_dir, "benchmark"))
+    documents = read_table(spark, tables_dir, "documents")
+    scanned = stored(documents.select("doc_id", _digest().alias("digest"), search.scan("text").alias("scan")), "scanned")
+    passages = stored(search.passages(scanned), "passages")
+    items = search.items_of(passages).select(
+        "held_by", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256")
+    )
+    known = passages.select("digest", "held_by", covered_words(F.col("spans")).alias("n_hit")).join(items, "held_by")
+    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
+    return scanned.join(known, "digest", "left").select(
         "doc_id",
-        F.col("found.n_words").alias("n_words"),
-        _n_hit(F.col("found.spans")).alias("n_hit"),
-        F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", items).cast("binary"), 256).alias("items_sha256"),
-        (F.size("found.spans") > 0).alias("contaminated"),
+        F.col("scan.n_words").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.coalesce("n_items", F.lit(0).cast("long")).alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
     )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
-    found = find_test_items(docs, read_table(spark, tables_dir, "benchmark"), "_passages")
-    return found.where(F.size("_passages.spans") == 0).drop("_passages")
+    search = ItemSearch(read_table(spark, tables_dir, "benchmark"))
+    passages = search.passages(docs.select(_digest().alias("digest"), search.scan("text").alias("scan")))
+    held = stored(passages.select(F.col("digest").alias("_digest")), "contaminated")
+    return docs.join(held, _digest() == F.col("_digest"), "left_anti")
