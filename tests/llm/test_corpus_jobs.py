@@ -7,6 +7,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,63 +107,61 @@ def test_components_of_a_chain_and_a_star(spark):
 
 
 def test_shared_passages_are_found_wherever_they_stand(spark):
+    """Of passages of 50 words at least 99% are found, almost whole, and nothing is reported that no other text holds."""
     rng = random.Random(3)
-    passage = words(rng, 60)
-    texts = [words(rng, rng.randrange(300)) for _ in range(40)]
-    for i in (4, 9, 30):
-        texts[i] = f"{words(rng, i)} {passage} {words(rng, 20)}"
-    docs = spark.createDataFrame([*enumerate(texts), (50, None), (51, ""), (None, passage)], "doc_id long, text string")
-    found = repeats.repeated_passages(docs).collect()
-    assert {r.doc_id for r in found} == {4, 9, 30}
-    for row in found:
-        text = texts[row.doc_id].encode()[row.start : row.start + row["size"]].decode()
-        # Every copy stands between a space and " w", which therefore belong to the shared text.
-        assert f" {passage} w" in text and any(text in texts[i] for i in {4, 9, 30} - {row.doc_id})
-        assert row.is_first == (row.doc_id == 4)
+    texts = [f"{words(rng, rng.randrange(300))} é" for _ in range(900)]
+    planted = {}
+    for k in range(300):
+        passage = words(rng, 50)
+        for i in (k, k + 300, 899 - k):
+            texts[i] = f"{words(rng, rng.randrange(9))} ü{passage}ß {texts[i]}"
+            planted.setdefault(i, []).append(passage.encode())
+    docs = spark.createDataFrame([*enumerate(texts), (1000, None), (1001, ""), (None, texts[0])], "doc_id long, text string")
+    covered: dict[int, set] = {}
+    first: dict[int, set] = {}
+    for r in repeats.repeated_passages(docs).collect():
+        part = set(range(r.start, r.start + r["size"]))
+        assert not part & covered.setdefault(r.doc_id, set())
+        covered[r.doc_id] |= part
+        first.setdefault(r.doc_id, set()).add(r.is_first)
+    assert set(covered) <= set(planted) and {d for d, f in first.items() if f == {True}} == {d for d in range(300) if d in covered}
+    shares = []
+    for i, passages in planted.items():
+        data, own = texts[i].encode(), set()
+        for passage in passages:
+            at = data.index(passage)
+            own |= set(range(at - 8, at + len(passage) + 8))  # the words around it may agree by chance
+            shares.append(len(covered.get(i, set()) & set(range(at, at + len(passage)))) / len(passage))
+        assert covered.get(i, set()) <= own
+    assert np.mean(np.array(shares) > 0) >= 0.99 and np.mean(shares) > 0.8
 
 
 def test_a_part_known_from_elsewhere_does_not_hide_the_rest_of_a_passage(spark):
     rng = random.Random(5)
-    passage = words(rng, 60)
-    middle = passage[70:250]
+    passage = words(rng, 100)
+    middle = passage[150:400]
     texts = [f"{words(rng, 50)} {middle} {words(rng, 50)}", f"{words(rng, 9)} {passage}", f"{words(rng, 30)} {passage}"]
     found = repeats.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     rows = [r for r in found.orderBy("start").collect() if r.doc_id == 1]
     assert [r.is_first for r in rows] == [True, False, True]
     assert all(a.start + a["size"] == b.start for a, b in zip(rows, rows[1:]))
-    assert rows[0]["size"] < 100 and rows[2]["size"] < 100 and sum(r["size"] for r in rows) >= len(passage)
+    assert sum(r["size"] for r in rows) >= 0.8 * len(passage)
 
 
-def test_passages_match_a_plain_search_of_all_windows(spark):
+def test_chunks_cover_each_text_and_do_not_depend_on_its_neighbours():
     rng = random.Random(6)
-    shared = [words(rng, 40)[:n] for n in (99, 100, 101, 120, 150, 200)] + ["é🙂ü" * 12 + words(rng, 8), "-" * 150]
-    texts = [f"{words(rng, 9)}é{rng.choice(shared)}ß{words(rng, 9)}🙂{rng.choice(shared)}é" for _ in range(60)]
-    rows = [*enumerate(texts), (3, texts[3])]  # a repeated row
-    found: dict[int, set] = {i: set() for i in range(60)}
-    for r in repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
-        part = {(b, r.is_first) for b in range(r.start, r.start + r["size"])}
-        assert not part & found[r.doc_id]
-        found[r.doc_id] |= part
-    holders: dict[bytes, set] = {}
-    data = [t.encode() for t in texts]
-    for i, d in enumerate(data):
-        for k in range(len(d) - 99):
-            holders.setdefault(d[k : k + 100], set()).add(i)
-    for i, d in enumerate(data):
-        inside, known = set(), set()
-        for k in range(len(d) - 99):
-            held = holders[d[k : k + 100]]
-            if len(held) > 1:
-                a, b = k, k + 100
-                while d[a] & 0xC0 == 0x80:
-                    a += 1
-                while b < len(d) and d[b] & 0xC0 == 0x80:
-                    b -= 1
-                inside |= set(range(a, b))
-                known |= set(range(a, b)) if min(held) < i else set()
-        runs = "".join("x" if b in inside else " " for b in range(len(d))).split(" ")
-        assert all(len(r) >= 100 for r in runs if r)
-        assert found[i] == {(b, b not in known) for b in inside}
+    texts = [words(rng, rng.randrange(80)) + "é🙂" * rng.randrange(20) for _ in range(50)] + ["", "-" * 500, "x", "ab" * 300, ""]
+    joined = [repeats.chunk_edges(g, 16) for g in repeats.text_groups(pa.array(texts))]
+    assert len(joined) == 1
+    group = next(repeats.text_groups(pa.array(texts)))
+    starts, ends, owner = joined[0]
+    for i, text in enumerate(texts):
+        alone = [repeats.chunk_edges(g, 16) for g in repeats.text_groups(pa.array([text]))][0]
+        own = owner == i
+        assert (starts[own] - group.edges[i]).tolist() == alone[0].tolist() and (ends[own] - group.edges[i]).tolist() == alone[1].tolist()
+        data = text.encode()
+        assert "".join(data[a:b].decode() for a, b in zip(alone[0], alone[1])) == text
+        assert len(alone[0]) <= len(data) // repeats.LEAST_GAP + 2
 
 
 def test_a_repeated_row_changes_no_passage(spark):

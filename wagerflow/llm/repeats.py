@@ -1,11 +1,9 @@
-"""Finds all passages of a given length that repeat across documents.
-
-Every window of ``min_bytes`` bytes has an anchor, the short string in it with
-the smallest hash. Neighbouring windows mostly share their anchor, and equal
-windows have equal anchors wherever they stand, so anchors are compared first.
-Where all holders of an anchor agree on the text around it, its windows repeat
-as one stretch. Elsewhere, mostly at the ends of passages, windows are compared
-one by one. Overlapping repeated windows form the passages.
+"""Finds passages that repeat across documents by content-defined chunking.
+
+A gear hash rolls over the last 16 bytes of a text and cuts it wherever the
+hash is small. Cuts depend only on the bytes just before them, so a passage is
+cut alike wherever it stands, and text inserted before it moves no cut. Chunks
+are compared by digest; runs of neighbouring repeated chunks form the passages.
 """
 
 from __future__ import annotations
@@ -14,125 +12,69 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerflow.llm.common import read_table, stored
-
-#: One fixed random number per byte value.
-BYTES = np.random.RandomState(7).randint(0, 1 << 63, 256, np.int64).astype(np.uint64)
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-HALF = np.uint64(32)
-
-
-def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    out = (left * FACTOR + right) * FACTOR
-    return out ^ (out >> HALF)
-
-
-def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` bytes, each from the hashes of two shorter runs that cover it."""
-    out, length = _mixed(BYTES[codes], FACTOR), 1
-    while length < size:
-        step = min(length, size - length)
-        out = _mixed(out[:-step], out[step:])
-        length += step
-    return out
-
+from wagerflow.llm.common import read_table
+from wagerflow.llm.words import EXACT, Texts, text_groups, word_hashes
 
-def smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """Where the first smallest of every ``width`` neighbouring values stands."""
-    place, length = np.arange(len(values)), 1
-    while length < width:
-        step = min(length, width - length)
-        left, right = place[:-step], place[step:]
-        place = np.where(values[right] < values[left], right, left)
-        length += step
-    return place
+WINDOW = 16
+#: Of cuts that lie closer together only the first counts, so a run of one character gives no tiny chunks.
+LEAST_GAP = 4
+#: One fixed random 16-bit number per byte value.
+GEAR = np.random.RandomState(7).randint(0, 1 << 16, 256).astype(np.uint16)
 
 
-class Windows:
-    """Windows of ``min_bytes`` bytes of a text, in groups of neighbours with the same anchor.
+def chunk_edges(texts: Texts, spacing: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every chunk, and the number of the text that it is in.
 
-    ``first`` and ``last`` are the first bytes of a group's outer windows.
+    One byte in ``spacing`` is a cut. No cut falls inside a character, nor
+    where the hash still covers bytes of the text before.
+    """
+    rolled = GEAR[texts.data]
+    step = 1
+    while step < WINDOW:  # hash of twice as many bytes from two neighbouring hashes
+        rolled[step:] += rolled[:-step] << np.uint16(step)
+        step *= 2
+    cut = rolled < (1 << 16) // spacing
+    cut[:-1] &= (texts.data[1:] & 0xC0) != 0x80
+    ends = np.flatnonzero(cut) + 1
+    ends = ends[np.diff(ends, prepend=-LEAST_GAP) >= LEAST_GAP]
+    owner = np.searchsorted(texts.edges, ends, "right") - 1
+    ends = ends[ends - texts.edges[owner] >= WINDOW]
+    filled = np.flatnonzero(np.diff(texts.edges))
+    ends = np.union1d(ends, texts.edges[filled + 1])
+    starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
+    return starts, ends, np.searchsorted(texts.edges, starts, "right") - 1
+
+
+CHUNKS = "digest long, doc_id long, start int, end int"
+
+
+def document_chunks(documents: DataFrame, spacing: int) -> DataFrame:
+    """Chunks of every text: 64-bit digest, document, first byte and end.
+
+    A chunk also holds the bytes that decided on the cut before it. They are
+    part of what two documents share, and they keep very short chunks from
+    matching all over the corpus.
     """
 
-    def __init__(self, data: bytes, mean_size: int, min_bytes: int):
-        codes = np.frombuffer(data, np.uint8)
-        # Anchors are on average mean_size bytes apart, but never so short that they match all over the corpus.
-        width = max(1, min(2 * mean_size - 1, min_bytes * 2 // 3))
-        short = window_hashes(codes, min_bytes - width + 1)
-        anchor = smallest(short, width)
-        new = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
-        self.first = np.concatenate([[0], new])
-        self.last = np.concatenate([new, [len(anchor)]]) - 1
-        self.anchors = short[anchor[self.first]]
-        self.hashes = window_hashes(codes, min_bytes)
-        self.min_bytes = min_bytes
-        self.characters = np.append(np.flatnonzero((codes & 0xC0) != 0x80), len(codes))
-
-    def stretches(self) -> np.ndarray:
-        """Hash of all text that the windows of each group cover."""
-        ends = _mixed(self.hashes[self.first], self.hashes[self.last])
-        return _mixed(ends, (self.last - self.first).astype(np.uint64))
-
-    def span(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of the whole characters in the windows from ``first`` to ``last``."""
-        start = np.searchsorted(self.characters, first)
-        end = np.searchsorted(self.characters, last + self.min_bytes, "right") - 1
-        return self.characters[start], self.characters[end]
-
-
-def _rows(documents: DataFrame, schema: str, min_bytes: int, describe) -> DataFrame:
-    """Rows that ``describe`` makes of each text of at least ``min_bytes``: arrays for all columns after doc_id."""
-    names = [column.split()[0] for column in schema.split(", ")]
-
-    def frame_of(parts: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame({n: np.concatenate(c) for n, c in zip(names, zip(*parts))})
-
-    def describe_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            parts, size = [], 0
-            for doc_id, text, *more in zip(*(frame[c] for c in frame)):
-                data = text.encode("utf-8", "surrogatepass") if text else b""
-                if len(data) < min_bytes:
-                    continue
-                columns = describe(data, *more)
-                parts.append((np.full(len(columns[0]), doc_id), *columns))
-                size += len(columns[0])
-                if size > 500_000:
-                    yield frame_of(parts)
-                    parts, size = [], 0
-            if parts:
-                yield frame_of(parts)
-
-    return documents.mapInPandas(describe_all, schema)
-
-
-def _repeated_pieces(documents: DataFrame, mean_size: int, min_bytes: int) -> DataFrame:
-    """Repeated windows (doc_id, start, end, first_doc_id), neighbours in one row where all holders agree."""
-
-    def groups(data: bytes):
-        w = Windows(data, mean_size, min_bytes)
-        start, end = w.span(w.first, w.last)
-        return start.astype(np.int32), end.astype(np.int32), w.anchors.view(np.int64), w.stretches().view(np.int64)
-
-    def single(data: bytes, starts: np.ndarray):
-        w = Windows(data, mean_size, min_bytes)
-        chosen = np.isin(w.span(w.first, w.last)[0], starts)
-        places = np.flatnonzero(np.repeat(chosen, w.last - w.first + 1))
-        start, end = w.span(places, places)
-        return start.astype(np.int32), end.astype(np.int32), w.hashes[places].view(np.int64)
-
-    anchors = _rows(documents, "doc_id long, start int, end int, digest long, stretch long", min_bytes, groups)
-    agree = (F.min("stretch") == F.max("stretch")).alias("agree")
-    repeated = stored(anchors.join(_shared(anchors, agree), "digest").drop("digest", "stretch"), "anchors")
-
-    unclear = repeated.where("not agree").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    texts = documents.join(unclear, "doc_id").select("doc_id", "text", "starts")
-    windows = stored(_rows(texts, "doc_id long, start int, end int, digest long", min_bytes, single), "windows")
-    columns = ["doc_id", "start", "end", "first_doc_id"]
-    return repeated.where("agree").select(columns).unionAll(windows.join(_shared(windows), "digest").select(columns))
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for texts in text_groups(batch.column("text")):
+                starts, ends, owner = chunk_edges(texts, spacing)
+                begins = texts.edges[owner]
+                starts = np.maximum(starts - WINDOW, begins)
+                while (inside := (texts.data[starts] & 0xC0) == 0x80).any():
+                    starts = starts + inside
+                digests = word_hashes(texts.data, starts, ends, EXACT).view(np.int64)
+                columns = [digests, ids[texts.rows][owner], (starts - begins).astype(np.int32), (ends - begins).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["digest", "doc_id", "start", "end"])
+
+    rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(chunk, CHUNKS)
 
 
 PASSAGES = "doc_id long, start int, size int, first_doc_id long, is_first boolean"
@@ -181,25 +123,30 @@ def _passages(pieces: DataFrame, min_bytes: int) -> DataFrame:
     return lists.select("doc_id", "p.start", "p.end", "p.first_doc_id").mapInPandas(divide, PASSAGES)
 
 
-def _shared(rows: DataFrame, *more) -> DataFrame:
+def _shared(chunks: DataFrame) -> DataFrame:
     """Digests that several documents hold, with the lowest of these."""
-    held = rows.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), *more)
+    held = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     return held.where("first_doc_id < last_doc_id").drop("last_doc_id")
 
 
-def repeated_passages(documents: DataFrame, *, mean_size: int = 32, min_bytes: int = 100) -> DataFrame:
-    """Passages of ``documents`` (doc_id, text) of at least ``min_bytes`` that other documents hold too.
+def repeated_passages(documents: DataFrame, *, spacing: int = 16, min_bytes: int = 100) -> DataFrame:
+    """Passages of ``documents`` (doc_id, text) that other documents hold too.
+
+    A passage is a run of shared chunks of at least ``min_bytes``, divided where
+    documents with lower ids hold only a part of it. One row per part, which may
+    be shorter: ``doc_id``, ``start`` and ``size`` in bytes of the UTF-8 text,
+    ``first_doc_id`` (lowest id that shares some of it) and ``is_first``, true if
+    this document is the one that keeps the part.
 
-    A passage is divided where documents with lower ids hold only a part of it.
-    One row per part, which may be shorter than ``min_bytes``: ``doc_id``,
-    ``start`` and ``size`` in bytes of the UTF-8 text, ``first_doc_id`` (lowest
-    id that shares some of it) and ``is_first``, true if this document is the
-    one that keeps the part. Null and empty texts and rows without an id have
-    no passages. Rows that repeat an id count as one document. ``mean_size`` is
-    the mean distance of the anchors and does not change the result.
+    Up to the first cut and after the last one, about 20 bytes at each end, a
+    shared text fills no whole chunk and is not reported. So of passages of 50
+    words over 99% are found, of those just above ``min_bytes`` about half. Text
+    that repeats one short pattern may have no cut inside. Null and empty texts
+    and rows without an id have no passages; rows that repeat an id count as
+    one document.
     """
-    documents = documents.where("doc_id is not null").select("doc_id", "text")
-    return _passages(_repeated_pieces(documents, mean_size, min_bytes), min_bytes)
+    chunks = document_chunks(documents, spacing)
+    return _passages(chunks.join(_shared(chunks), "digest").select("doc_id", "start", "end", "first_doc_id"), min_bytes)
 
 
 def find_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
