@@ -40,9 +40,9 @@ def chunk_edges(texts: Texts, spacing: int) -> tuple[np.ndarray, np.ndarray, np.
     cut = rolled < (1 << 16) // spacing
     cut[:-1] &= (texts.data[1:] & 0xC0) != 0x80
     ends = np.flatnonzero(cut) + 1
-    ends = ends[np.diff(ends, prepend=-LEAST_GAP) >= LEAST_GAP]
     owner = np.searchsorted(texts.edges, ends, "right") - 1
     ends = ends[ends - texts.edges[owner] >= WINDOW]
+    ends = ends[np.diff(ends, prepend=-LEAST_GAP) >= LEAST_GAP]
     filled = np.flatnonzero(np.diff(texts.edges))
     ends = np.union1d(ends, texts.edges[filled + 1])
     starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
@@ -129,7 +129,7 @@ def _shared(chunks: DataFrame) -> DataFrame:
     return held.where("first_doc_id < last_doc_id").drop("last_doc_id")
 
 
-def repeated_passages(documents: DataFrame, *, spacing: int = 16, min_bytes: int = 100) -> DataFrame:
+def repeated_passages(documents: DataFrame, *, spacing: int = 24, min_bytes: int = 100) -> DataFrame:
     """Passages of ``documents`` (doc_id, text) that other documents hold too.
 
     A passage is a run of shared chunks of at least ``min_bytes``, divided where
