@@ -74,11 +74,14 @@ def test_replayed_batch_replaces_its_output(spark, scratch_dir):
     create_landing_table(spark, landing)
     _message_files(spark, source, 0, 30)
     batch = spark.read.parquet(source)
-    stream_ingest.write_ingest_batch(batch, 0, landing, errors, checkpoint)
-    stream_ingest.write_ingest_batch(batch, 0, landing, errors, checkpoint)
+    published = []
+    publish = lambda messages: published.append([tuple(r) for r in messages.collect()])
+    stream_ingest.write_ingest_batch(batch, 0, landing, errors, checkpoint, "stream-a", publish)
+    stream_ingest.write_ingest_batch(batch, 0, landing, errors, checkpoint, "stream-a", publish)
+    assert len(published) == 2 and len(published[0]) == 5 and sorted(published[0]) == sorted(published[1])
     assert read_landing(spark, landing).count() == 30 - 5
     assert stream_ingest.read_errors(spark, errors).count() == 5
-    stream_ingest.write_ingest_batch(batch, 1, landing, errors, checkpoint)
+    stream_ingest.write_ingest_batch(batch, 1, landing, errors, checkpoint, "stream-a")
     assert read_landing(spark, landing).count() == 2 * (30 - 5)
 
 

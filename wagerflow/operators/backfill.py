@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wagerflow.functions import json as J
 from wagerflow.operators.ingest import rows_where, stage_fields
 from wagerflow.schemas import LANDING_COLUMNS, LANDING_SCHEMA, REQUIRED_COLUMNS
+from wagerflow.sources.files import glob_to_like
 
 UNKNOWN_KEY = "unknown_key"
 MALFORMED_JSON = "malformed_json"
@@ -26,12 +27,6 @@ _V = "_v"
 _TYPES = {f.name: f.dataType.simpleString() for f in LANDING_SCHEMA.fields}
 
 
-def glob_to_like(pattern: str) -> str:
-    """A file-name glob where ``*`` matches any characters (``/`` included) as LIKE."""
-    escaped = pattern.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
-    return escaped.replace("*", "%").replace("?", "_")
-
-
 def select_lines(lines: DataFrame, pattern: str) -> DataFrame:
     """Lines of the files matching ``pattern``, without blank or white-space lines."""
     return lines.where(F.col("file_name").like(glob_to_like(pattern))).where(
@@ -110,3 +105,11 @@ def backfill_rows(lines: DataFrame, pattern: str = "backfill/*.json") -> DataFra
     """The landing rows of the selected lines (valid lines only)."""
     parsed = parse_lines(select_lines(lines, pattern))
     return rows_where(parsed, F.col("reason").isNull(), LANDING_COLUMNS)
+
+
+def files_set_aside(parsed: DataFrame) -> DataFrame:
+    """Files with a line that does not load: ``file_name``, ``reason`` (of most bad lines) and ``bad_lines``."""
+    bad = parsed.where(F.col("reason").isNotNull()).groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n"))
+    return bad.groupBy("file_name").agg(
+        F.max_by("reason", F.struct("n", "reason")).alias("reason"), F.sum("n").alias("bad_lines")
+    )

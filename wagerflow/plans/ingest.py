@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wagerflow.operators import backfill, dedupe, ingest, quality
 from wagerflow.plans import REPORT_TIME
 from wagerflow.schemas import DAY_LANDING_SCHEMA, LANDING_COLUMNS, LOAD_BATCH, STORED_LANDING_SCHEMA
-from wagerflow.sources.storage import new_folder
-from wagerflow.sources.tables import read_existing, read_table, rewrite_by_day, spread, write_landing
+from wagerflow.sources.files import read_text_files
+from wagerflow.sources.storage import materialize, new_folder
+from wagerflow.sources.tables import append, read_existing, read_table, rewrite_by_day, spread, write_landing
 
 
 class BackfillRejected(ValueError):
@@ -153,5 +154,44 @@ def backfill_bets(
         load_id = load_backfill(spread(read_table(spark, tables_dir, "backfill_lines")), path, pattern)
     except BackfillRejected:
         return spark.createDataFrame([], STORED_LANDING_SCHEMA).select(*LANDING_COLUMNS)
-    stored = read_existing(spark, path, STORED_LANDING_SCHEMA)
+    return _loaded(spark, path, load_id)
+
+
+def _loaded(spark: SparkSession, landing_path: str, load_id: str) -> DataFrame:
+    stored = read_existing(spark, landing_path, STORED_LANDING_SCHEMA)
     return stored.where(F.col(LOAD_BATCH) == F.lit(load_id)).select(*LANDING_COLUMNS)
+
+
+def load_export_files(
+    spark: SparkSession, exports_dir: str, landing_path: str, pattern: str = "backfill/*.json"
+) -> tuple[str, DataFrame]:
+    """Append the export files below ``exports_dir`` to the landing table, each all or nothing.
+
+    A file with a bad line is left out whole and does not stop the others.
+    Returns the load id and the files set aside, each with its reason. The
+    lines are parsed once; what they gave is stored before a file is judged.
+    """
+    lines = read_text_files(spark, exports_dir, pattern).withColumnRenamed("value", "line")
+    parsed = materialize(backfill.parse_lines(backfill.select_lines(lines, pattern)).drop("line"), "export-lines")
+    aside = materialize(backfill.files_set_aside(parsed), "files-set-aside")
+    load_id = f"backfill-{uuid.uuid4().hex}"
+    write_landing(parsed.join(aside.select("file_name"), "file_name", "left_anti"), landing_path, load_id)
+    return load_id, aside
+
+
+def backfill_export_files(
+    spark: SparkSession,
+    exports_dir: str,
+    pattern: str = "backfill/*.json",
+    landing_path: str | None = None,
+    set_aside_path: str | None = None,
+) -> DataFrame:
+    """Load newline-delimited JSON files from storage and return the rows this run loaded.
+
+    Files that cannot be loaded are appended to the table at ``set_aside_path``.
+    A rerun loads the good files again.
+    """
+    path = landing_path or new_folder(spark, "live_bets")
+    load_id, aside = load_export_files(spark, exports_dir, path, pattern)
+    append(aside, set_aside_path or new_folder(spark, "export_files_set_aside"))
+    return _loaded(spark, path, load_id)

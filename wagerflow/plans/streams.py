@@ -34,13 +34,14 @@ def run_ingest_stream(
     errors_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
+    publish_rejected: stream_ingest.Publisher | None = None,
 ) -> None:
     """Ingest the raw message files of ``tables_dir`` into an existing landing table."""
     messages = stream_ingest.read_message_stream(
         spark, _table(tables_dir, "bet_messages"), max_files_per_trigger=max_files_per_trigger
     )
     query = stream_ingest.start_ingest(
-        messages, landing_path, errors_path, checkpoint_path, available_now=True
+        messages, landing_path, errors_path, checkpoint_path, available_now=True, publish_rejected=publish_rejected
     )
     query.awaitTermination()
 
@@ -115,7 +116,7 @@ def dedupe_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output_path).drop("batch_id")
+    return spark.read.schema(deduped.schema).parquet(output_path)
 
 
 def answer_question_stream(
@@ -146,4 +147,4 @@ def answer_question_stream(
         available_now=True,
     )
     query.awaitTermination()
-    return spark.read.parquet(answers_path).drop("batch_id")
+    return spark.read.schema(stream_answers.ANSWER_SCHEMA).parquet(answers_path)

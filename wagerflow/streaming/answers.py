@@ -14,10 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wagerflow.functions.models import Embedder, Generator
 from wagerflow.operators import answers
-from wagerflow.schemas import CACHE_SCHEMA
+from wagerflow.schemas import CACHE_SCHEMA, CONTEXT_TYPE, FACTS_TYPE
 from wagerflow.sources.tables import append_cache, write_partitioned
 
 BATCH = "batch_id"
+ANSWER_SCHEMA = (
+    f"question_id bigint, q_hash string, answer string, context {CONTEXT_TYPE.simpleString()}, "
+    f"facts {FACTS_TYPE.simpleString()}, cached boolean, error string"
+)
 QUESTION_SCHEMA = "question_id bigint, asked_ts timestamp, question string"
 
 

@@ -18,7 +18,7 @@ No watermark is used: late events are accepted, as they always were.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ from wagerflow.operators import ingest
 from wagerflow.schemas import LANDING_COLUMNS, LOAD_BATCH, MESSAGE_SCHEMA
 from wagerflow.sources.tables import read_existing, read_landing, spread, write_landing, write_partitioned
 
+#: Sends messages (value, reason) to a topic.
+Publisher = Callable[[DataFrame], None]
+
 
 def read_message_stream(
     spark: SparkSession,
@@ -89,17 +92,45 @@ def batch_clock(spark: SparkSession, clock_path: str, batch_id: int) -> dt.datet
     return now
 
 
+def kafka_topic(options: dict[str, str]) -> Publisher:
+    """Publisher to a Kafka topic: the payload unchanged, the reason as a header.
+
+    ``options`` name the topic and the brokers. Needs the Kafka connector on
+    the cluster's class path.
+    """
+
+    def publish(messages: DataFrame) -> None:
+        reason = F.struct(F.lit("reason").alias("key"), F.col("reason").cast("binary").alias("value"))
+        messages.select("value", F.array(reason).alias("headers")).write.format("kafka").options(**options).save()
+
+    return publish
+
+
 def write_ingest_batch(
-    batch: DataFrame, batch_id: int, landing_path: str, errors_path: str, checkpoint_path: str
+    batch: DataFrame,
+    batch_id: int,
+    landing_path: str,
+    errors_path: str,
+    checkpoint_path: str,
+    stream: str,
+    publish_rejected: Publisher | None = None,
 ) -> None:
-    """Validate one micro-batch and write accepted and rejected rows, replacing a replay."""
+    """Validate one micro-batch and write accepted and rejected rows, replacing a replay.
+
+    ``stream`` names the query; its loads have that name and the batch id.
+    ``publish_rejected`` gets every rejected message (value, reason) before the
+    batch counts as done, so none is lost; a replayed batch publishes again.
+    """
     spark = batch.sparkSession
     as_of = batch_clock(spark, f"{checkpoint_path}/batch_clock", batch_id)
-    load = f"{stream_tag(spark, checkpoint_path)}-{batch_id:012d}"
+    load = f"{stream}-{batch_id:012d}"
     parsed = ingest.parse_messages(spread(batch), as_of).persist()
     try:
         write_landing(ingest.accepted_rows(parsed), landing_path, load)
-        errors = ingest.rejected_rows(parsed, ["value"]).select(
+        rejected = ingest.rejected_rows(parsed, ["value"])
+        if publish_rejected:
+            publish_rejected(rejected)
+        errors = rejected.select(
             F.col("value").alias("raw"),
             "reason",
             ts_lit(as_of).alias("error_ts"),
@@ -117,12 +148,18 @@ def start_ingest(
     checkpoint_path: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    publish_rejected: Publisher | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream into an existing landing table (it is never created here)."""
+    """Start the ingest stream into an existing landing table (it is never created here).
+
+    Rejected messages go to the error table and, with ``publish_rejected``
+    (such as ``kafka_topic``), to a dead-letter topic as well.
+    """
     read_landing(messages.sparkSession, landing_path)  # raises when the table is missing
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_ingest_batch(batch, batch_id, landing_path, errors_path, checkpoint_path)
+        stream = stream_tag(batch.sparkSession, checkpoint_path)
+        write_ingest_batch(batch, batch_id, landing_path, errors_path, checkpoint_path, stream, publish_rejected)
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_path)
     if available_now:

@@ -22,6 +22,10 @@ from wagerflow.schemas import LANDING_SCHEMA
 from wagerflow.sources.tables import write_partitioned
 
 BATCH = "batch_id"
+CHANGE_SCHEMA = (
+    "window_start timestamp, window_end timestamp, game_id string, bets bigint, "
+    f"stake decimal(38,9), payout decimal(38,9), avg_odds double, {BATCH} bigint"
+)
 
 
 def read_bet_stream(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
@@ -81,7 +85,7 @@ def start_hot_window(
 
 def current_hot_window(spark: SparkSession, changes_path: str) -> DataFrame:
     """The live table: the newest change per window and game (a partial aggregate)."""
-    changes = spark.read.parquet(changes_path)
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(changes_path)
     value_cols = ["window_end", "bets", "stake", "payout", "avg_odds"]
     latest = changes.groupBy("window_start", "game_id").agg(
         F.max_by(F.struct(*value_cols), F.col(BATCH)).alias("_v")
