@@ -87,8 +87,9 @@ class PandasEmbedder:
 class ExtractiveGenerator:
     """Answers with the first words of the documents listed in the prompt.
 
-    Reads the block between ``Documents:`` and the next blank line, drops the
-    citation markers and keeps at most ``max_output_tokens`` words.
+    Reads from ``Documents:`` to the last line that starts the recent facts, or
+    to the end of the prompt, drops the citation markers and keeps at most
+    ``max_output_tokens`` words. Blank lines inside documents end nothing.
     """
 
     def __init__(self, max_output_tokens: int = 512, temperature: float = 0.2):
@@ -96,7 +97,8 @@ class ExtractiveGenerator:
         self.temperature = temperature
 
     def transform(self, df: DataFrame, input_col: str, output_col: str) -> DataFrame:
-        block = F.regexp_extract(F.col(input_col), "(?s)Documents:\\n(.*?)(?:\\n\\n|$)", 1)
+        block = F.regexp_extract(F.col(input_col), "(?s)Documents:\\n(.*)", 1)
+        block = F.regexp_replace(block, "(?s)^(.*)\\n\\nRecent facts.*$", "$1")
         lines = F.regexp_replace(block, "(?m)^\\[\\d+\\] \\(source: [^)]*\\) ", "")
         words = F.split(F.trim(F.regexp_replace(lines, "\\s+", " ")), " ")
         kept = F.array_join(F.slice(words, 1, self.max_output_tokens), " ")

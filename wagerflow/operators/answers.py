@@ -17,7 +17,9 @@ scalar subquery rather than joined to every question.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from wagerflow.functions.json import is_array_text
 from wagerflow.functions.models import Embedder, Generator
 from wagerflow.functions.text import numbered_citations, strip_whitespace, truncate_sentences
-from wagerflow.functions.time import ts_lit, utc_date
+from wagerflow.functions.time import to_utc, ts_lit, utc_date
 from wagerflow.operators import reports, retrieval
 from wagerflow.schemas import CACHE_COLUMNS, CONTEXT_TYPE
 from wagerflow.sources.storage import shared_root
@@ -35,15 +37,33 @@ MISSING_QUESTION = "Missing question"
 MAX_SENTENCES = 10
 SOURCES_HEADER = "\n\nSources:\n"
 
-# Placeholders of the prompt template.
-DEFAULT_TEMPLATE = (
-    "You are a betting analytics assistant. Answer the question using only the documents "
-    "and the recent facts below, and say so when they do not contain the answer.\n\n"
-    "Question: {question}\n\n"
-    "Documents:\n{context}\n\n"
-    "Recent facts (top games by stake, last 6 hours):\n{facts}\n\n"
-    "Answer:"
-)
+
+
+@dataclass(frozen=True)
+class PromptSettings:
+    """What a model is told, and how many sentences of its answer are kept.
+
+    ``user`` has the placeholders {question}, {context} and {facts}.
+    """
+
+    system: str = (
+        "You are a betting analytics assistant. Answer the question using only the documents "
+        "and the recent facts below, and say so when they do not contain the answer."
+    )
+    user: str = (
+        "Question: {question}\n\n"
+        "Documents:\n{context}\n\n"
+        "Recent facts (top games by stake, last 6 hours):\n{facts}\n\n"
+        "Answer:"
+    )
+    max_sentences: int = MAX_SENTENCES
+
+    @property
+    def template(self) -> str:
+        return f"{self.system}\n\n{self.user}"
+
+
+DEFAULT_TEMPLATE = PromptSettings().template
 
 
 def prepare_questions(questions: DataFrame, max_chars: int = MAX_QUESTION_CHARS) -> DataFrame:
@@ -111,6 +131,16 @@ def decode_facts(facts_json: Column) -> Column:
     return F.when(is_array, typed)
 
 
+def is_stale(as_of, max_age: dt.timedelta) -> Column:
+    """Whether a cached row is older than ``max_age``; one without a creation time always is."""
+    return F.col("created_ts").isNull() | (F.col("created_ts") < ts_lit(to_utc(as_of) - max_age))
+
+
+def stale_questions(cache: DataFrame, as_of, max_age: dt.timedelta) -> DataFrame:
+    """q_hash and question of every hash whose newest answer is stale."""
+    return latest_cache(cache).where(is_stale(as_of, max_age)).select("q_hash", "question")
+
+
 def cache_lookup(questions: DataFrame, cache: DataFrame) -> DataFrame:
     """Each answerable question with its newest cached answer, context and facts decoded."""
     asked = hashed_questions(questions).where(F.col("q_hash").isNotNull())
@@ -282,6 +312,7 @@ def generate_for_misses(
     k: int = retrieval.DEFAULT_K,
     template: str = DEFAULT_TEMPLATE,
     search=None,
+    max_sentences: int = MAX_SENTENCES,
 ) -> DataFrame:
     """New cache rows for the missing hashes: retrieval, facts, prompt, generation, final text."""
     contexts = contexts_for_hashes(misses.select("q_hash", "question"), index, embedder, k, search)
@@ -299,7 +330,7 @@ def generate_for_misses(
     return generated.select(
         "q_hash",
         "question",
-        finalize_answer(F.col("_raw"), F.col("context")).alias("answer"),
+        finalize_answer(F.col("_raw"), F.col("context"), max_sentences).alias("answer"),
         F.to_json("context", keep_nulls).alias("context_json"),
         F.coalesce(F.to_json("facts", keep_nulls), F.lit("[]")).alias("facts_json"),
         ts_lit(as_of).alias("created_ts"),

@@ -7,6 +7,8 @@ production.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from wagerflow.functions import text
 from wagerflow.operators import answers, retrieval
 from wagerflow.plans import REPORT_TIME
 from wagerflow.schemas import CACHE_SCHEMA, INDEX_SCHEMA
-from wagerflow.sources.storage import new_folder, shared_root
+from wagerflow.sources.storage import materialize, new_folder, shared_root
 from wagerflow.sources.tables import append, append_cache, read_table, spread
 
 
@@ -317,6 +319,48 @@ def answer_questions_with_cache(
     )
 
 
+def refresh_stale_answers(
+    spark: SparkSession,
+    tables_dir: str,
+    cache_path: str,
+    as_of=REPORT_TIME,
+    max_age: dt.timedelta = dt.timedelta(hours=6),
+    embedder: Embedder | None = None,
+    generator: Generator | None = None,
+    settings: answers.PromptSettings = answers.PromptSettings(),
+) -> DataFrame:
+    """Answer every cached question anew whose newest answer is older than ``max_age``.
+
+    The new answers rest on the current index, betting facts and prompt
+    ``settings``. They are appended to the cache at ``cache_path`` with
+    ``created_ts = as_of`` and returned, context and facts decoded; older rows
+    stay. A second run at the same time finds nothing stale.
+    """
+    cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
+    # Stored first, so that the appended rows cannot change which questions were stale.
+    stale = materialize(answers.stale_questions(cache, as_of, max_age), "stale-questions")
+    rows = answers.generate_for_misses(
+        stale,
+        read_table(spark, tables_dir, "docs_index"),
+        read_table(spark, tables_dir, "live_bets"),
+        embedder or default_embedder(),
+        generator or default_generator(),
+        as_of,
+        template=settings.template,
+        max_sentences=settings.max_sentences,
+    )
+    rows = materialize(rows, "refreshed-answers")
+    append_cache(rows, cache_path)
+    return rows.select(
+        "q_hash",
+        "question",
+        "answer",
+        answers.decode_context(F.col("context_json")).alias("context"),
+        answers.decode_facts(F.col("facts_json")).alias("facts"),
+        "created_ts",
+    )
+
+
 def cache_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitoring: per day, the share of questions the answer cache could answer when asked."""
     return answers.cache_hit_rate(
