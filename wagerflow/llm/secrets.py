@@ -36,7 +36,7 @@ class SecretModel:
     """Ordinary words as one pattern, and the fitted forest."""
 
     dictionary: str
-    forest: PipelineModel
+    forest: PipelineModel | None
 
 
 def candidates(documents: DataFrame) -> DataFrame:
@@ -111,12 +111,15 @@ def train_secrets(findings: DataFrame, *, per_label: int = 5_000, dictionary_wor
     """Fits the forest on ``findings`` (doc_id, path, text, is_secret), texts whose candidates share the label.
 
     At most ``per_label`` texts of each label are used; rows with a null text or label are left out.
+    Without any candidate in them there is no forest, and every score is 0.
     """
     usable = findings.where("text is not null and is_secret is not null")
     sample = stored(bounded_sample(usable, "doc_id", "is_secret", per_label), "findings")
     dictionary = common_words(sample, sample, dictionary_words)
     labels = sample.select("doc_id", F.col("is_secret").cast("double").alias("label"))
     rows = _features(candidates(sample), dictionary).join(labels, "doc_id").coalesce(4)
+    if rows.isEmpty():
+        return SecretModel(dictionary, None)
     steps = [
         HashingTF(inputCol="near", outputCol="near_counts", numFeatures=256, binary=True),
         VectorAssembler(inputCols=[*NUMBERS, "near_counts"], outputCol="features"),
@@ -132,8 +135,11 @@ def scan(documents: DataFrame, model: SecretModel) -> DataFrame:
     The string itself is not repeated: ``preview`` has its first four
     characters and ``digest`` its SHA-256, which finds the same secret elsewhere.
     """
-    scored = model.forest.transform(_features(candidates(documents), model.dictionary))
-    score = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    scored = _features(candidates(documents), model.dictionary)
+    score = F.lit(0.0)
+    if model.forest:
+        scored = model.forest.transform(scored)
+        score = F.coalesce(F.get(vector_to_array("probability"), 1), score)
     return scored.select(
         "doc_id",
         "path",

@@ -281,6 +281,8 @@ def train_toxicity(
     model = fit_words(words, texts[1], texts[0], landmarks=landmarks, decay=decay, ridge=ridge)
     evidence = F.pandas_udf(lambda texts: pd.Series(list(text_evidence(texts, model))), "array<double>")
     known = sample.select("toxic", evidence("text").alias("evidence")).toPandas()
+    if known.empty:
+        return model
     return replace(model, curve=_calibrate(np.vstack(known.evidence), known.toxic.to_numpy(float)))
 
 
