@@ -55,3 +55,29 @@ def column_policy(bets: DataFrame, tags: DataFrame, allowed: Iterable[str] = ())
             for c in LANDING_COLUMNS
         ]
     )
+
+
+def access_review(bets: DataFrame, grants: DataFrame) -> DataFrame:
+    """What each principal sees under ``row_policy``, and its grants that match no bet.
+
+    Bets are first summed per country and account, so each row that meets the
+    grants stands for all bets of an account in a country.
+    """
+    pairs = grants.where("principal is not null").select("principal", "country").distinct()
+    accounts = bets.where("country is not null").groupBy("country", "user_id").agg(F.count("*").alias("n"))
+    seen = (
+        pairs.join(accounts, "country")
+        .groupBy("principal", "user_id")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("principal")
+        .agg(F.sum("n").alias("bets"), F.count("user_id").alias("accounts"))
+    )
+    used = pairs.join(accounts.select("country").distinct().withColumn("used", F.lit(True)), "country", "left")
+    granted = used.groupBy("principal").agg(
+        F.count("country").alias("countries"),
+        F.array_sort(F.collect_list(F.when(F.col("used").isNull(), F.col("country")))).alias("unused_grants"),
+    )
+    none = F.lit(0).cast("long")
+    return granted.join(seen, "principal", "left").select(
+        "principal", "countries", F.coalesce("bets", none).alias("bets"), F.coalesce("accounts", none).alias("accounts"), "unused_grants"
+    )

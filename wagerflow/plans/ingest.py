@@ -12,7 +12,7 @@ from wagerflow.plans import REPORT_TIME
 from wagerflow.schemas import DAY_LANDING_SCHEMA, LANDING_COLUMNS, LOAD_BATCH, STORED_LANDING_SCHEMA
 from wagerflow.sources.files import read_text_files
 from wagerflow.sources.storage import materialize, new_folder
-from wagerflow.sources.tables import append, read_existing, read_table, rewrite_by_day, spread, write_landing
+from wagerflow.sources.tables import append, read_existing, read_landing, read_table, rewrite_by_day, spread, write_landing
 
 
 class BackfillRejected(ValueError):
@@ -47,6 +47,19 @@ def clean_bets_from_messages(spark: SparkSession, tables_dir: str, as_of=REPORT_
     return first.select("msg_id", *LANDING_COLUMNS)
 
 
+def recover_lost_bets(spark: SparkSession, tables_dir: str, landing_path: str, as_of=REPORT_TIME) -> DataFrame:
+    """Append the bets of the message archive that the landing table at ``landing_path`` lacks, and return them.
+
+    Each lost bet is loaded once, from its first message. Run again, it finds none.
+    """
+    accepted = ingest.accepted_rows(_parsed_messages(spark, tables_dir, as_of), keep=["msg_id", "publish_ts"])
+    known = read_landing(spark, landing_path).select("bet_id")
+    first = dedupe.keep_first_message(accepted.join(known, "bet_id", "left_anti"))
+    lost = materialize(first.select(*LANDING_COLUMNS), "lost-bets")
+    write_landing(lost, landing_path, f"recovery-{uuid.uuid4().hex}")
+    return lost
+
+
 def dedupe_by_ingest_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing table without repeated loads of one idempotency key."""
     return dedupe.dedupe_by_ingest_id(read_table(spark, tables_dir, "live_bets"))

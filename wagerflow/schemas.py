@@ -74,6 +74,17 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+#: Raw messages kept by the UTC day they were published, and export lines kept by file.
+ARCHIVE_DATE = "publish_date"
+ARCHIVE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField(ARCHIVE_DATE, T.DateType(), True)])
+EXPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("line", T.StringType(), True),
+        T.StructField("file_name", T.StringType(), True),
+    ]
+)
+
 ERROR_SCHEMA = T.StructType(
     [
         T.StructField("raw", T.BinaryType(), True),

@@ -17,9 +17,14 @@ def glob_to_like(pattern: str) -> str:
     return escaped.replace("*", "%").replace("?", "_")
 
 
+def source_file() -> Column:
+    """Path of the file that a row was read from, as it is written in storage."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def _name_in(folder: str) -> Column:
     """Path of the file that a row comes from, relative to ``folder``."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = source_file()
     root = re.sub(r"^[\w+.-]+:(//[^/]*)?", "", folder).rstrip("/") + "/"
     return F.substring(path, F.instr(path, root) + F.lit(len(root)), F.length(path))
 

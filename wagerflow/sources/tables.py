@@ -12,7 +12,7 @@ selective.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
@@ -26,6 +26,8 @@ from wagerflow.schemas import (
     LOAD_BATCH,
     STORED_LANDING_SCHEMA,
 )
+from wagerflow.sources.files import source_file
+from wagerflow.sources.storage import materialize
 
 
 class TableMissing(RuntimeError):
@@ -114,9 +116,9 @@ def rewrite_by_day(bets: DataFrame, path: str) -> None:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_col: str, *, replace_partitions: bool = True
+    df: DataFrame, path: str, partition_col: str | list[str], *, replace_partitions: bool = True
 ) -> None:
-    """Write ``df`` partitioned by one column.
+    """Write ``df`` partitioned by one or more columns.
 
     With ``replace_partitions`` only the partitions present in ``df`` are
     replaced (others stay as they are); otherwise the rows are appended.
@@ -139,6 +141,37 @@ def replace_partition(df: DataFrame, path: str, partition_col: str, value: str)
     df.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
+def delete_rows(
+    spark: SparkSession, path: str, schema: StructType, partition_cols: list[str], doomed: Column, cluster_by: list[str] = ()
+) -> tuple[int, int]:
+    """Delete the rows that meet ``doomed`` from a partitioned table; returns rows removed and left.
+
+    One narrow scan counts such rows per partition. Only partitions that hold
+    any are read whole and written again; the files of all others stay as they
+    are. The rows to keep are stored aside before the first partition is
+    replaced, and a stopped run can simply be repeated.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    doomed = F.coalesce(doomed, F.lit(False))
+    folder = F.regexp_replace(source_file(), "/[^/]*$", "")
+    held = materialize(
+        table.select(*partition_cols, doomed.alias("_doomed"), folder.alias("_folder"))
+        .groupBy(*partition_cols)
+        .agg(F.count_if("_doomed").alias("_removed"), F.count_if(~F.col("_doomed")).alias("_left"), F.min("_folder").alias("_folder")),
+        "partitions",
+    )
+    removed, left = held.agg(F.coalesce(F.sum("_removed"), F.lit(0)), F.coalesce(F.sum("_left"), F.lit(0))).first()
+    if removed:
+        touched = held.where("_removed > 0 and _left > 0").select(*[F.col(c).alias(f"_{c}") for c in partition_cols])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_cols]
+        kept = materialize(table.join(touched, same, "left_semi").where(~doomed), "rows-kept")
+        layout = [*partition_cols, *cluster_by]
+        write_partitioned(kept.repartitionByRange(*layout).sortWithinPartitions(*layout), path, partition_cols)
+        for emptied in held.where("_removed > 0 and _left = 0").select("_folder").collect():
+            kept.drop(*partition_cols).limit(0).write.mode("overwrite").parquet(emptied[0])
+    return removed, left
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append rows to a table, creating it when absent."""
     _prepare_writes(df.sparkSession)
