@@ -191,7 +191,7 @@ def ann_retrieve(
     tables_dir: str,
     k: int = 5,
     cells: int = 32,
-    probes: int = 4,
+    probes: int = 8,
     embedder: Embedder | None = None,
 ) -> DataFrame:
     """Approximate top-k context per question, searching only the nearest cells."""
