@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from decimal import Decimal
 
 from conftest import sf_dir
-from wagerflow.operators import ingest, reports
+from wagerflow.operators import ingest, players, reports
 from wagerflow.plans import streams
 from wagerflow.schemas import LANDING_COLUMNS, LANDING_SCHEMA, MESSAGE_SCHEMA
 from wagerflow.sources.tables import TableMissing, create_landing_table, read_landing
@@ -134,3 +135,27 @@ def test_landing_schema_round_trip(spark, scratch_dir):
     create_landing_table(spark, path)
     assert read_landing(spark, path).count() == 0
     assert [f.name for f in read_landing(spark, path).schema.fields][:13] == [f.name for f in LANDING_SCHEMA.fields]
+
+
+def test_session_alerts_are_corrected_by_late_bets_after_a_restart(spark, scratch_dir):
+    bets = spark.read.parquet(f"{sf_dir('sf0.01')}/live_bets.parquet").select(*LANDING_COLUMNS)
+    source = os.path.join(scratch_dir, "live_bets.parquet")
+    places = {f"{name}_path": os.path.join(scratch_dir, name) for name in ("history", "alerts", "checkpoint")}
+    gap = dt.timedelta(hours=12)  # long enough for many sessions, which late bets then join
+    for part in bets.randomSplit([0.4, 0.3, 0.3], seed=3):
+        part.coalesce(1).write.mode("append").parquet(source)
+        found = streams.long_session_alerts(spark, scratch_dir, gap, dt.timedelta(hours=3), **places)
+    expected = players.long_sessions(bets, gap, dt.timedelta(hours=3))
+    assert found.count() == expected.count() > 100
+    assert found.exceptAll(expected).count() == 0
+
+
+def test_an_alert_needs_more_than_the_limit(spark):
+    # Made-up bets: minutes after noon of each account, one of them delivered twice.
+    minutes = {"at the limit": [0, 30, 60], "beyond": [0, 25, 50, 61, 62], "a break": [0, 31, 62]}
+    rows = [(f"{user}{m}", user, m) for user, times in minutes.items() for m in times] + [("beyond25", "beyond", 25), (None, None, 5)]
+    noon = dt.datetime(2024, 1, 5, 12, tzinfo=dt.timezone.utc)
+    full = [(noon + dt.timedelta(minutes=m), b, u, "g", None, None, None, Decimal(2), 2.0, None, None, None, None) for b, u, m in rows]
+    (alert,) = players.long_sessions(spark.createDataFrame(full, LANDING_SCHEMA)).collect()
+    assert (alert.user_id, alert.bets, alert.stake) == ("beyond", 4, 8)
+    assert alert.alert_ts - alert.session_start == dt.timedelta(minutes=61)

@@ -51,26 +51,53 @@ def open_liability(bets: DataFrame) -> DataFrame:
     return games.withColumn("liability", F.col("payout") - F.col("stake").cast("double"))
 
 
+def with_session_start(bets: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Distinct bets of accounts with ``session_start``; a bet more than ``gap`` after the one before opens a session."""
+    account = Window.partitionBy("user_id").orderBy("event_ts")
+    waited = F.unix_micros("event_ts") - F.unix_micros(F.lag("event_ts").over(account))
+    opened = F.when(F.coalesce(waited > gap // dt.timedelta(microseconds=1), F.lit(True)), F.col("event_ts"))
+    return (
+        dedupe_by_bet_id(bets)
+        .where("user_id is not null")
+        .withColumn("_opened", opened)
+        .withColumn("session_start", F.max("_opened").over(account.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("_opened")
+    )
+
+
 def betting_sessions(bets: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
     """Sittings of each account: a bet more than ``gap`` after the one before starts a new one.
 
     Redelivered bets count once; rows without an account are left out.
     """
-    account = Window.partitionBy("user_id").orderBy("event_ts")
-    waited = F.unix_micros("event_ts") - F.unix_micros(F.lag("event_ts").over(account))
-    rows = dedupe_by_bet_id(bets).where("user_id is not null")
     return (
-        rows.withColumn("opens", F.when(waited <= gap // dt.timedelta(microseconds=1), 0).otherwise(1))
-        .withColumn("session", F.sum("opens").over(account.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("user_id", "session")
+        with_session_start(bets, gap)
+        .groupBy("user_id", "session_start")
         .agg(
-            F.min("event_ts").alias("session_start"),
             F.max("event_ts").alias("session_end"),
             F.count("*").alias("bets"),
             F.count_distinct("game_id").alias("games"),
             F.sum("stake_amount").alias("stake"),
         )
-        .drop("session")
+    )
+
+
+def long_sessions(
+    bets: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30), limit: dt.timedelta = dt.timedelta(hours=1)
+) -> DataFrame:
+    """Sessions that last longer than ``limit``, as they stood when a bet first went beyond it.
+
+    ``alert_ts`` is the time of that bet; ``bets`` and ``stake`` count what the
+    account had bet in the session up to then.
+    """
+    session = Window.partitionBy("user_id", "session_start")
+    beyond = F.min(F.when(F.col("event_ts") > F.col("session_start") + F.lit(limit), F.col("event_ts")))
+    return (
+        with_session_start(bets, gap)
+        .withColumn("alert_ts", beyond.over(session))
+        .where("event_ts <= alert_ts")
+        .groupBy("user_id", "session_start", "alert_ts")
+        .agg(F.count("*").alias("bets"), F.sum("stake_amount").alias("stake"))
     )
 
 

@@ -7,6 +7,8 @@ later run continues from the checkpoint), then returns the table it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from wagerflow.sources.tables import read_table, write_partitioned
 from wagerflow.streaming import answers as stream_answers
 from wagerflow.streaming import ingest as stream_ingest
 from wagerflow.streaming import reports as stream_reports
+from wagerflow.streaming import sessions as stream_sessions
 
 
 def _table(tables_dir: str, name: str) -> str:
@@ -92,6 +95,30 @@ def hot_window_stream(
     return stream_reports.current_hot_window(spark, changes_path)
 
 
+def long_session_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    gap: dt.timedelta = dt.timedelta(minutes=30),
+    limit: dt.timedelta = dt.timedelta(hours=1),
+    history_path: str | None = None,
+    alerts_path: str | None = None,
+    checkpoint_path: str | None = None,
+) -> DataFrame:
+    """Alerts for accounts that bet for longer than ``limit`` without a break, over the landing table as a stream."""
+    alerts_path = alerts_path or new_folder(spark, "session_alerts")
+    query = stream_sessions.start_session_alerts(
+        stream_reports.read_bet_stream(spark, _table(tables_dir, "live_bets")),
+        history_path or new_folder(spark, "session_history"),
+        alerts_path,
+        checkpoint_path or new_folder(spark, "session_checkpoint"),
+        gap,
+        limit,
+        available_now=True,
+    )
+    query.awaitTermination()
+    return stream_sessions.current_alerts(spark, alerts_path)
+
+
 def dedupe_stream(
     spark: SparkSession,
     tables_dir: str,
