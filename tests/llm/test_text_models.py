@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 
 from conftest import sf_dir
-from wagerflow.llm import language, quality_rules, toxicity
+from wagerflow.llm import common, language, quality_rules, toxicity
 
 INSULTS = ["stupid", "moron", "pathetic", "clown"]
 PLAIN = "the match was good and we saw many goals from both teams before rain came over town again".split()
@@ -92,6 +93,24 @@ def test_mixed_text_is_labelled_in_spans(spark):
     assert rows[4].lang in ("de", "en")
 
 
+def test_long_texts_get_the_same_result_whatever_the_size_of_their_parts(spark, toxicity_model, monkeypatch):
+    english, german = "the cat and the dog are in the house with that", "der hund und die katze sind nicht mit dem haus"
+    docs = spark.createDataFrame([(1, english * 20, "en"), (2, german * 20, "de")], "doc_id long, text string, lang string")
+    model = language.train_language(docs)
+    texts = [f"{english} {german} m o r o n {german} {english}", "", None, english, "x" * 300, f"was m o r o n {' '.join(PLAIN)}"]
+
+    def results():
+        spans = [(i, path.tolist(), letters.tolist()) for i, path, letters in language.label_spans(texts, model)]
+        return spans, toxicity.text_evidence(texts, toxicity_model).tolist()
+
+    whole = results()
+    for size in (1, 7, 60):
+        small = functools.partial(common.pieces, max_chars=size)
+        monkeypatch.setattr(language, "pieces", small)
+        monkeypatch.setattr(toxicity, "pieces", small)
+        assert results() == whole
+
+
 def test_best_path_matches_exhaustive_search():
     import itertools
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -51,6 +52,9 @@ def bounded_sample(rows: DataFrame, key: str, label: str, per_label: int) -> Dat
     return out
 
 
+BETWEEN_WORDS = re.compile(r"(?<=\w\w)\s(?=\w\w)")
+
+
 def char_codes(text: str) -> np.ndarray:
     """Code points of a text as an array."""
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
@@ -59,9 +63,10 @@ def char_codes(text: str) -> np.ndarray:
 def pieces(texts: Iterable[str | None], max_chars: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray, str]]:
     """Texts joined into groups: (text number of each part, position of the newline before it, joined text).
 
-    A group holds about ``max_chars`` characters; a longer text is cut at
-    whitespace into several groups, so memory does not grow with one text.
-    Nulls count as empty texts.
+    A group holds about ``max_chars`` characters; a longer text is cut into
+    parts in groups that follow each other, so memory does not grow with one
+    text. A cut lies between two words of several letters, never inside a word
+    or a word that is spelled out with blanks. Nulls count as empty texts.
     """
     owners: list[int] = []
     parts: list[str] = []
@@ -75,13 +80,13 @@ def pieces(texts: Iterable[str | None], max_chars: int = 1_000_000) -> Iterator[
         rest = text or ""
         while True:
             part = rest
-            if len(rest) > max_chars:
-                cut = max(rest.rfind(" ", 1, max_chars), rest.rfind("\n", 1, max_chars))
-                part = rest[: cut if cut > 0 else max_chars]
+            cut = BETWEEN_WORDS.search(rest, max_chars) if len(rest) > max_chars else None
+            if cut:
+                part = rest[: cut.start()]
             owners.append(i)
             parts.append(part)
             size += len(part) + 1
-            rest = rest[len(part) :]
+            rest = rest[len(part) + 1 :]  # the newline before the next part stands for the blank
             if size >= max_chars:
                 yield group()
                 owners, parts, size = [], [], 0

@@ -130,13 +130,27 @@ def _word_scores(text: str, part_starts: np.ndarray, model: LanguageModel):
 
 
 def label_spans(texts, model: LanguageModel) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each text (or long part of one): its number, the label and the letters of each word."""
+    """For each text with words: its number, the label and the letters of each word.
+
+    The parts of a long text are scored one by one, but its path is one.
+    """
+    number, parts = None, []
+
+    def labelled():
+        if parts:
+            scores, letters = (np.concatenate(p) for p in zip(*parts))
+            yield number, best_path(scores, model.switch_penalty), letters
+
     for owners, part_starts, joined in pieces(texts):
         scores, letters, part = _word_scores(joined, part_starts, model)
         bounds = np.searchsorted(part, np.arange(len(owners) + 1))
-        for k, (i, j) in enumerate(zip(bounds[:-1], bounds[1:])):
+        for owner, i, j in zip(owners.tolist(), bounds[:-1], bounds[1:]):
+            if owner != number:
+                yield from labelled()
+                number, parts = owner, []
             if j > i:
-                yield int(owners[k]), best_path(scores[i:j], model.switch_penalty), letters[i:j]
+                parts.append((scores[i:j], letters[i:j]))
+    yield from labelled()
 
 
 def train_language(
