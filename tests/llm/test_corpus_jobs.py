@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from conftest import sf_dir
-from wagerflow.llm import components, decontamination, mixing, near_duplicates, packing, repeats, secrets, url_lists
+from wagerflow.llm import common, components, decontamination, mixing, near_duplicates, packing, repeats, secrets, url_lists
 
 
 def words(rng, n, size=4000):
@@ -241,6 +241,23 @@ def test_every_credential_of_a_word_is_scored(spark):
     ]
 
 
+def test_short_values_count_behind_the_name_of_a_credential(spark):
+    text = (  # made up for the test
+        """password=hunter2! then PASSWD: 'Tr0ub4dor&3', or token = "abcdef12" {"api_key":"xy12zz99","b":"short1"} """
+        "password: no reset your password today; user=somebody secret"
+    )
+    found = secrets.candidates(spark.createDataFrame([(1, None, text), (2, None, None)], "doc_id long, path string, text string"))
+    assert [r.candidate for r in found.orderBy("word", "part").collect()] == ["hunter2!", "Tr0ub4dor&3", "abcdef12", "xy12zz99"]
+
+
+def test_a_sample_holds_the_rows_of_smallest_hash(spark):
+    rows = spark.range(20_000).select("id", (F.col("id") % 10 == 0).alias("label")).unionAll(spark.sql("select 1L, null"))
+    got = sorted(r[:] for r in common.bounded_sample(rows, "id", "label", 50).collect())
+    ranked = rows.where("label is not null").withColumn("h", F.xxhash64("id")).toPandas().sort_values("h")
+    assert got == sorted(ranked.groupby("label").head(50)[["id", "label"]].itertuples(index=False, name=None))
+    assert common.bounded_sample(rows.limit(0), "id", "label", 50).count() == 0
+
+
 def test_pages_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc)
     changes = [("bad.test", "spam", day(5), True), ("bad.test", "spam", day(5), False), ("bad.test", "spam", day(10), False),

@@ -37,13 +37,17 @@ def bounded_sample(rows: DataFrame, key: str, label: str, per_label: int) -> Dat
     """At most ``per_label`` rows of each label, chosen by a hash of the key.
 
     The choice depends only on the keys, so a retried task or a second run
-    picks the same rows. Labels must be few (it runs one top-k per label).
+    picks the same rows. Labels must be few (it runs one top-k per label). Of a
+    frequent label only rows with small hashes, about twice as many as wanted,
+    reach the task that picks them.
     """
-    labels = [r[0] for r in rows.select(label).where(F.col(label).isNotNull()).distinct().sort(label).collect()]
-    picked = [
-        rows.where(F.col(label) == value).orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(per_label)
-        for value in labels
-    ]
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().sort(label).collect()
+    place = F.xxhash64(F.col(key))
+    picked = []
+    for value, count in counts:
+        last = (min(count, 2 * per_label + 1_000) << 64) // count - (1 << 63) - 1
+        near = rows.where((F.col(label) == value) & (place <= last))
+        picked.append(near.orderBy(place, F.col(key)).limit(per_label))
     if not picked:
         return rows.limit(0)
     out = picked[0]

@@ -1,7 +1,8 @@
 """Secret scan: a random forest tells leaked credentials from harmless long strings.
 
-Candidates are runs of 20 or more characters of the kind keys are made of. The
-forest looks at a candidate's length and character transitions, at how much of
+Candidates are runs of 20 or more characters of the kind keys are made of, and
+values of six or more characters that are assigned to a name such as
+``password`` or ``token``. The forest looks at a candidate's length and character transitions, at how much of
 it ordinary words cover, at the kind of file and at the words around it. It is
 trained on labelled findings, so checksums, commit ids and long ordinary words
 drop out. Only DataFrame operations and Spark ML are used.
@@ -15,12 +16,19 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagerflow.llm.common import bounded_sample, stored
 
 KEY_CHARACTERS = "[A-Za-z0-9+/_=-]{20,}"
+#: Names of settings that hold credentials, with the sign that assigns a value.
+CREDENTIAL_NAMES = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api_?key|access_?key|credentials?)"
+ASSIGNED = CREDENTIAL_NAMES + r"""["']?\s?(?:[:=]|:=|=>)"""
+VALUE = r"""[^\s"'`,;()<>{}\[\]]{6,}"""
+#: Candidates of a word: also a short value behind its name, or at the start of a word that follows its name.
+IN_WORD = rf"""{KEY_CHARACTERS}|(?<={ASSIGNED}["'`]?){VALUE}"""
+AFTER_NAME = rf"""(?<=^["'`]?){VALUE}|{KEY_CHARACTERS}"""
 #: Kinds of files by their path.
 PATH_KINDS = {
     "config_file": r"(?i)\.(env|ini|cfg|conf|ya?ml|toml|properties|tfvars)$",
@@ -49,14 +57,26 @@ def candidates(documents: DataFrame) -> DataFrame:
     and empty texts have none.
     """
     words = F.split("text", r"\s+")
-    long_words = F.filter(
-        F.transform("words", lambda w, i: F.when(F.length(w) >= 20, F.struct(i.alias("i"), w.alias("w")))), lambda x: x.isNotNull()
+    before = lambda i: F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))
+
+    def pattern(w: Column, i: Column) -> Column:
+        """What to look for in a word; null where it cannot hold a candidate."""
+        named = F.col("has_names") & (F.length(w) >= 6)
+        return (
+            F.when(named & before(i).rlike(ASSIGNED + "$"), AFTER_NAME)
+            .when((F.length(w) >= 20) | (named & w.rlike(ASSIGNED)), IN_WORD)
+        )
+
+    looked_at = F.filter(
+        F.transform("words", lambda w, i: F.struct(i.alias("i"), w.alias("w"), pattern(w, i).alias("pattern"))),
+        lambda x: x.pattern.isNotNull(),
     )
-    found = documents.select("doc_id", "path", words.alias("words")).select(
-        "doc_id", "path", F.explode(F.transform(long_words, lambda x: F.struct(
+    texts = documents.select("doc_id", "path", words.alias("words"), F.col("text").rlike(ASSIGNED).alias("has_names"))
+    found = texts.select(
+        "doc_id", "path", F.explode(F.transform(looked_at, lambda x: F.struct(
             x.i.alias("i"),
-            F.regexp_extract_all(x.w, F.lit(KEY_CHARACTERS), F.lit(0)).alias("keys"),
-            F.split(x.w, KEY_CHARACTERS).alias("between"),
+            F.regexp_extract_all(x.w, x.pattern, F.lit(0)).alias("keys"),
+            F.split(x.w, x.pattern).alias("between"),
             F.slice("words", F.greatest(x.i - 1, F.lit(1)), F.least(x.i, F.lit(2))).alias("before"),
             F.get("words", x.i + 1).alias("after"),
         ))).alias("c")
@@ -114,7 +134,8 @@ def train_secrets(findings: DataFrame, *, per_label: int = 5_000, dictionary_wor
     Without any candidate in them there is no forest, and every score is 0.
     """
     usable = findings.where("text is not null and is_secret is not null")
-    sample = stored(bounded_sample(usable, "doc_id", "is_secret", per_label), "findings")
+    chosen = bounded_sample(usable.select("doc_id", "is_secret"), "doc_id", "is_secret", per_label)
+    sample = stored(usable.join(F.broadcast(chosen), ["doc_id", "is_secret"], "left_semi"), "findings")
     dictionary = common_words(sample, sample, dictionary_words)
     labels = sample.select("doc_id", F.col("is_secret").cast("double").alias("label"))
     rows = _features(candidates(sample), dictionary).join(labels, "doc_id").coalesce(4)
