@@ -99,6 +99,48 @@ def test_near_duplicates_match_all_pairs(spark):
         assert all(got[i].group_id == got[j].group_id for j, s in sets.items() if s in linked)
 
 
+def test_prefixes_are_shortened_until_known_links_meet():
+    length = near_duplicates.prefix_length
+    assert length(0.8, 0.999, {}) == 6 and length(0.95, 0.999, {}) == 8
+    assert length(0.95, 0.999, {8: 90, 5: 10}) == 5 and length(0.95, 0.9, {8: 90, 5: 10}) == 8
+    assert length(0.95, 0.999, {8: 5, 0: 1}) == 1
+
+
+def test_probes_know_their_links_and_the_prefixes_they_share():
+    rng = random.Random(9)
+    texts = [words(rng, 100) for _ in range(20)]
+    probes = near_duplicates.Probes(texts, 0.8)
+    for k, text in enumerate(texts):
+        own = near_duplicates.shingles(text)
+        assert probes.meeting(own, near_duplicates.trie_paths(own)) == []  # a copy is no link
+        near = near_duplicates.shingles(text + " more")
+        paths = near_duplicates.trie_paths(near)
+        levels = [next((i for i in range(8) if a[i + 1] != b[i + 1]), 8) for a, b in zip(probes.paths[k].tolist(), paths.tolist())]
+        assert probes.meeting(near, paths) == [max(levels)]
+    assert near_duplicates.Probes([], 0.8).meeting(own, paths) == []
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_sorted_tries_join_neighbours_in_different_partitions(spark, partitions):
+    """Texts that share a prefix end in one cluster, however the sorted entries are divided."""
+    rng = random.Random(10)
+    sets = [near_duplicates.shingles(words(rng, 60, 30)) for _ in range(3)]
+    paths = [near_duplicates.trie_paths(sets[i % 3]) for i in range(30)]
+    for i, path in enumerate(paths):
+        path[:, 7:] = i  # levels 1 to 6 agree within each third
+    rows = [(i, 5, path.tobytes()) for i, path in enumerate(paths)] + [(99, 0, b"")]
+    classes = spark.createDataFrame(rows, "class_id long, n_shingles long, paths binary")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        found = {length: near_duplicates._candidates(classes, length).collect() for length in (6, 7)}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {tuple(r) for r in found[6]} == {(i, i % 3) for i in range(30)} and found[7] == []
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = components.components(spark.createDataFrame(edges, "u long, v long")).collect()

@@ -1,9 +1,11 @@
 """Near-duplicate documents: Jaccard join of word shingles through a MinHash LSH forest.
 
 Texts with equal shingle sets form a class; one of them stands for it. The
-MinHash signature of each representative is a path in several prefix tries.
-Texts that share a prefix become candidates; the prefix starts at full length
-and is shortened until pairs at the threshold meet with the target recall.
+MinHash signature of each representative is a path in several prefix tries,
+kept as one sorted list: texts that share a prefix stand next to each other, so
+the common prefix of neighbours says at which lengths they meet. Matches start
+at full length and are shortened until links at the threshold would meet with
+the target recall, and until the known links of a few hundred probe texts do.
 Candidates are then gathered in clusters, and every pair in a cluster is
 compared exactly, in blocks of bounded size. Only totals per text and one link
 to each connected text leave a block, never all pairs.
@@ -26,19 +28,26 @@ from wagerflow.llm.components import components
 WORD = re.compile(r"\w+")
 SHINGLE = 5
 TREES = 24
-LONGEST_PREFIX = 12
+LONGEST_PREFIX = 8
 MIX = np.random.RandomState(11)
-#: Odd multipliers: one per word of a shingle, per hash function and per level of a trie.
+#: Odd multipliers: one per word of a shingle and per hash function.
 WORD_FACTORS = MIX.randint(0, 1 << 62, SHINGLE).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 HASH_FACTORS = MIX.randint(0, 1 << 31, (TREES, LONGEST_PREFIX)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 HASH_SHIFTS = MIX.randint(0, 1 << 31, (TREES, LONGEST_PREFIX)).astype(np.uint32)
-LEVEL_FACTORS = MIX.randint(0, 1 << 62, LONGEST_PREFIX).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def prefix_length(threshold: float, target_recall: float) -> int:
-    """Shortens the common prefix from its full length until the forest reaches the target recall."""
+def prefix_length(threshold: float, target_recall: float, meeting: dict[int, int]) -> int:
+    """Shortens the common prefix from its full length until the forest reaches the target recall.
+
+    Recall is that expected of links at the threshold, or that of known links
+    if it is lower; ``meeting`` counts these by the longest prefix that they share.
+    """
     length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - threshold**length) ** TREES < target_recall:
+    known = sum(meeting.values())
+    while length > 1:
+        met = sum(n for shared, n in meeting.items() if shared >= length)
+        if 1 - (1 - threshold**length) ** TREES >= target_recall and met >= target_recall * known:
+            break
         length -= 1
     return length
 
@@ -59,22 +68,63 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total ^ (total >> np.uint64(29)))
 
 
-def trie_nodes(sets: np.ndarray, length: int) -> np.ndarray:
-    """Node that a shingle set reaches at depth ``length`` in each trie."""
+def trie_paths(sets: np.ndarray) -> np.ndarray:
+    """Path of a shingle set in each trie: the trie's number, then 16 bits of one MinHash per level."""
     low = (sets >> np.uint64(32)).astype(np.uint32)
-    smallest = np.full((TREES, length), np.iinfo(np.uint32).max, np.uint32)
-    factors, shifts = HASH_FACTORS[:, :length, None], HASH_SHIFTS[:, :length, None]
+    smallest = np.full((TREES, LONGEST_PREFIX), np.iinfo(np.uint32).max, np.uint32)
     for i in range(0, len(low), 2_000):
-        mixed = (low[i : i + 2_000] ^ shifts) * factors
+        mixed = (low[i : i + 2_000] ^ HASH_SHIFTS[..., None]) * HASH_FACTORS[..., None]
         mixed ^= mixed >> np.uint32(16)
         mixed *= np.uint32(0x45D9F3B)
         np.minimum(smallest, mixed.min(2), out=smallest)
-    nodes = (smallest.astype(np.uint64) * LEVEL_FACTORS[:length]).sum(1, dtype=np.uint64)
-    return (nodes ^ (nodes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + np.arange(TREES, dtype=np.uint64)
+    return np.column_stack([np.arange(TREES), smallest & np.uint32(0xFFFF)]).astype(">u2")
+
+
+def shared_levels(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Levels that two paths have in common, for each row; 0 if they belong to different tries."""
+    return np.maximum(np.logical_and.accumulate(left == right, axis=1).sum(1) - 1, 0)
+
+
+class Probes:
+    """Shingles of some texts, arranged to find the links of any other text to them."""
+
+    def __init__(self, texts: list[str], threshold: float):
+        sets = [shingles(t) for t in texts]
+        self.sizes = np.array([len(s) for s in sets], int)
+        self.paths = [trie_paths(s) for s in sets]
+        values = np.concatenate([*sets, np.zeros(0, np.uint64)])
+        order = np.argsort(values, kind="stable")
+        self.holders = np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.shingles, self.first, self.count = np.unique(values[order], return_index=True, return_counts=True)
+        self.threshold = threshold
+
+    def meeting(self, found: np.ndarray, paths: np.ndarray) -> list[int]:
+        """Longest prefix that a text shares with each probe it is linked to."""
+        at = np.searchsorted(self.shingles, found)
+        at = at[self.shingles[np.minimum(at, len(self.shingles) - 1)] == found] if len(self.shingles) else at[:0]
+        if not len(at):
+            return []
+        n = self.count[at]
+        places = np.repeat(self.first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(self.holders[places], minlength=len(self.sizes))
+        union = self.sizes + len(found) - common
+        linked = np.flatnonzero((common >= self.threshold * union) & (common < union))
+        return [int(shared_levels(self.paths[k], paths).max()) for k in linked]
+
 
+def _probes(documents: DataFrame, threshold: float, number: int, max_chars: int = 20_000) -> Probes:
+    """Up to ``number`` texts of at most ``max_chars`` characters, chosen by a hash of their ids."""
+    ids = documents.where(F.length("text").between(1, max_chars)).select("doc_id")
+    chosen = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(number))
+    texts = documents.where(F.length("text").between(1, max_chars)).join(chosen, "doc_id", "left_semi")
+    return Probes([r.text for r in texts.select("text").distinct().limit(number).collect()], threshold)
 
-def _signatures(documents: DataFrame, length: int) -> DataFrame:
-    """Shingle-set digest and trie nodes of each text; a text without words gets a digest of its own and no nodes."""
+
+def _signatures(documents: DataFrame, probes: Probes) -> DataFrame:
+    """Shingle-set digest and trie paths of each text; a text without words gets a digest of its own and no paths.
+
+    ``meeting`` has the longest shared prefix for each link to a probe.
+    """
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -82,21 +132,55 @@ def _signatures(documents: DataFrame, length: int) -> DataFrame:
             for doc_id, text in zip(frame.doc_id, frame.text):
                 found = shingles(text)
                 if len(found):
-                    nodes = trie_nodes(found, length).view(np.int64)
-                    rows.append((doc_id, xxhash.xxh3_128_digest(found.tobytes()), len(found), nodes))
+                    paths = trie_paths(found)
+                    digest = xxhash.xxh3_128_digest(found.tobytes())
+                    rows.append((doc_id, digest, len(found), paths.tobytes(), probes.meeting(found, paths)))
                 else:
-                    rows.append((doc_id, str(doc_id).encode(), 0, []))
-            yield pd.DataFrame(rows, columns=["doc_id", "digest", "n_shingles", "nodes"])
+                    rows.append((doc_id, str(doc_id).encode(), 0, b"", []))
+            yield pd.DataFrame(rows, columns=["doc_id", "digest", "n_shingles", "paths", "meeting"])
 
-    return documents.mapInPandas(sign, "doc_id long, digest binary, n_shingles long, nodes array<long>")
+    return documents.mapInPandas(sign, "doc_id long, digest binary, n_shingles long, paths binary, meeting array<int>")
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Clusters of representatives that share a trie node, directly or through others."""
-    nodes = classes.select("class_id", F.explode("nodes").alias("node"))
-    shared = nodes.groupBy("node").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last"))
-    edges = nodes.join(shared.where("first < last").drop("last"), "node")
-    return components(edges.select(F.col("class_id").alias("u"), F.col("first").alias("v")))
+def _neighbours(entries: DataFrame) -> DataFrame:
+    """Levels that each entry (path, class_id) of the sorted tries shares with the one before it in its partition.
+
+    Pairs without a common level are left out. The first and last entry of each
+    partition are returned too, with their path and without ``other``.
+    """
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for frame in frames:
+            if frame.empty:
+                continue
+            if last is None:
+                yield frame[:1].assign(other=None, levels=None)
+            else:
+                frame = pd.concat([last, frame])
+            last = frame[-1:]
+            paths = np.frombuffer(b"".join(frame.path), ">u2").reshape(len(frame), -1)
+            levels = shared_levels(paths[1:], paths[:-1])
+            pairs = pd.DataFrame({"path": None, "class_id": frame.class_id[1:], "other": frame.class_id.to_numpy()[:-1], "levels": levels})
+            yield pairs[levels > 0]
+        if last is not None:
+            yield last.assign(other=None, levels=None)
+
+    ordered = entries.select("path", "class_id").sortWithinPartitions("path", "class_id")
+    return ordered.mapInPandas(compare, "path binary, class_id long, other long, levels int")
+
+
+def _candidates(classes: DataFrame, length: int) -> DataFrame:
+    """Clusters of representatives that share a prefix of ``length`` levels, directly or through others."""
+    width = 2 * (LONGEST_PREFIX + 1)
+    tries = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    entries = classes.where("n_shingles > 0").select("class_id", "paths", tries.alias("trie"))
+    entries = entries.select(F.substring("paths", F.col("trie") * width + 1, F.lit(width)).alias("path"), "class_id")
+    inside = stored(_neighbours(entries.repartitionByRange("path", "class_id")), "neighbours")
+    # Two entries per partition are left, whose neighbours stand in other partitions.
+    across = _neighbours(inside.where("other is null").repartition(1))
+    edges = inside.unionAll(across).where(F.col("levels") >= length)
+    return components(edges.select(F.col("class_id").alias("u"), F.col("other").alias("v")))
 
 
 def _shared_counts(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray:
@@ -206,6 +290,7 @@ def near_duplicates(
     target_recall: float = 0.999,
     block_texts: int = 500,
     block_shingles: int = 1_000_000,
+    probes: int = 500,
 ) -> DataFrame:
     """Groups ``documents`` (doc_id, text) whose shingle sets have a Jaccard similarity of ``threshold``.
 
@@ -215,9 +300,14 @@ def near_duplicates(
     connected through copies and links). Documents without words, null texts
     included, stand alone. If an id repeats with different texts, its lowest
     class counts. Rows without an id are left out.
+
+    All links of ``probes`` texts are found by comparing them with every text;
+    the forest's prefixes are shortened until it finds ``target_recall`` of them.
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
-    signed = stored(_signatures(documents, prefix_length(threshold, target_recall)), "signatures")
+    signed = stored(_signatures(documents, _probes(documents, threshold, probes)), "signatures")
+    meeting = signed.select(F.explode("meeting").alias("levels")).groupBy("levels").count().collect()
+    length = prefix_length(threshold, target_recall, {r.levels: r["count"] for r in meeting})
     digests = signed.groupBy("digest").agg(F.min("doc_id").alias("class_id"), (F.count("*") - 1).alias("n_copies"))
     members = stored(
         signed.select("doc_id", "digest")
@@ -229,7 +319,7 @@ def near_duplicates(
     own_class = members.where("doc_id = class_id").select("class_id")
     classes = signed.withColumnRenamed("doc_id", "class_id").join(own_class, "class_id")
 
-    clusters = stored(_candidates(classes).toDF("class_id", "cluster"), "clusters")
+    clusters = stored(_candidates(classes, length).toDF("class_id", "cluster"), "clusters")
     sizes = clusters.join(classes.select("class_id", "n_shingles"), "class_id")
     sizes = sizes.groupBy("cluster").agg(F.count("*").alias("n_texts"), F.sum("n_shingles").alias("n_shingles"))
     texts = documents.withColumnRenamed("doc_id", "class_id").join(clusters.join(sizes, "cluster"), "class_id")
