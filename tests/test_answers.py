@@ -14,7 +14,7 @@ from wagerflow.functions.models import ExtractiveGenerator, HashingEmbedder
 from wagerflow.functions.text import strip_whitespace, truncate_sentences
 from wagerflow.operators import answers, retrieval
 from wagerflow.plans import answering
-from wagerflow.schemas import INDEX_SCHEMA
+from wagerflow.schemas import CACHE_SCHEMA, INDEX_SCHEMA
 
 AS_OF = dt.datetime(2024, 1, 30, 23, 30, tzinfo=dt.timezone.utc)
 
@@ -292,3 +292,27 @@ def test_cache_hit_rate_counts_hits_at_ask_time(spark):
     row = answers.cache_hit_rate(questions, cache).first()
     assert (row.questions, row.hits) == (3, 2)
     assert row.hit_rate == pytest.approx(2 / 3)
+
+
+def test_outdated_answers_leave_the_cache(spark, scratch_dir):
+    """The cached answers are made up for the test."""
+    def context(*items):
+        return json.dumps([{"content": c, "source": s, "distance": 0.1} for s, c in items])
+
+    early, late = (dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc) for day in (1, 2))
+    rows = [
+        ("same", context(("a", "A"), ("a", "A"), ("b", None)), late),
+        ("mixed", context(("a", "A"), ("a", "old"), ("a", "old"), ("x", "A"), (None, "A")), late),
+        ("mixed", context(("a", "A")), early),
+        ("renewed", context(("x", "gone")), early),
+        ("renewed", context(("a", "A2")), late),
+        ("unread", "{broken", None),
+        ("empty", "[]", late),
+    ]
+    cache, kept = scratch_dir + "/cache", scratch_dir + "/kept"
+    spark.createDataFrame([(h, "q", "text", c, "[]", ts) for h, c, ts in rows], CACHE_SCHEMA).write.parquet(cache)
+    index = spark.createDataFrame([("A", "a"), ("A", "a"), ("A2", "a"), (None, "b")], "content string, source_uri string")
+    found = answering.withdraw_outdated_answers(spark, cache, index, kept)
+    assert {tuple(r) for r in found.collect()} == {("mixed", 1, 2, 2), ("unread", None, None, None)}
+    assert sorted(r.q_hash for r in spark.read.parquet(kept).collect()) == ["empty", "renewed", "renewed", "same"]
+    assert answering.withdraw_outdated_answers(spark, kept, index, scratch_dir + "/again").isEmpty()

@@ -7,8 +7,11 @@ import glob
 import os
 from decimal import Decimal
 
+import pytest
 from conftest import assert_same_rows, duckdb_rows, sf_dir
 from pyspark.sql import functions as F
+from wagerflow.plans import compaction
+from wagerflow.plans.compaction import compact_closed_days
 from wagerflow.plans.measures import refresh_daily_measures
 from wagerflow.plans.security import ACCESS_REVIEW_SQL, access_review, erase_user_data
 from wagerflow.schemas import LANDING_SCHEMA
@@ -73,3 +76,53 @@ def test_daily_measures_follow_late_and_removed_bets(spark, scratch_dir):
 def test_access_review_matches_sql(spark):
     tables = sf_dir("sf0.01")
     assert_same_rows(access_review(spark, tables), duckdb_rows(tables, ACCESS_REVIEW_SQL))
+
+
+def stored_rows(spark, landing):
+    return sorted((str(r.event_date), r.bet_id, r.user_id or "") for r in read_landing(spark, landing).collect())
+
+
+def several_loads(spark, landing):
+    create_landing_table(spark, landing)
+    for load, rows in {"a": [(1, "u1"), (2, "u1"), (30, "u2")], "b": [(1, "u1"), (1, None), (30, "u3")], "c/ +%": [(1, "u4"), (3, "u4")]}.items():
+        write_landing(bets(spark, [(day, user, "x", 1) for day, user in rows]), landing, load)
+
+
+def test_compaction_merges_closed_days_and_late_loads_reopen_them(spark, scratch_dir):
+    landing, journal = scratch_dir + "/landing", scratch_dir + "/journal"
+    several_loads(spark, landing)
+    before, rows = files(landing), stored_rows(spark, landing)
+    run = lambda: {(r.event_date.day, r.loads, r.bets) for r in compact_closed_days(spark, landing, journal).collect()}
+    assert run() == {(1, 3, 4)}
+    after = files(landing)
+    assert stored_rows(spark, landing) == rows
+    assert {f: t for f, t in before.items() if "2024-01-01" not in f}.items() <= after.items()
+    assert len([f for f in after if "2024-01-01" in f]) == 1
+    assert run() == set() and files(landing) == after
+    write_landing(bets(spark, [(2, "late", "x", 1)]), landing, "late")
+    rows = stored_rows(spark, landing)
+    assert run() == {(2, 2, 2)} and stored_rows(spark, landing) == rows
+
+
+@pytest.mark.parametrize("step", ["_write_merged", "after _write_merged", "_empty_folders", "after _empty_folders"])
+def test_stopped_compaction_is_finished_by_the_next_run(spark, scratch_dir, monkeypatch, step):
+    landing, journal = scratch_dir + "/landing", scratch_dir + "/journal"
+    several_loads(spark, landing)
+    rows = stored_rows(spark, landing)
+    name = step.split()[-1]
+    original = getattr(compaction, name)
+
+    def stop(*args):
+        if step.startswith("after"):
+            original(*args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(compaction, name, stop)
+        with pytest.raises(KeyboardInterrupt):
+            compact_closed_days(spark, landing, journal)
+    write_landing(bets(spark, [(1, "late", "x", 1)]), landing, "late")
+    found = compact_closed_days(spark, landing, journal).collect()
+    assert [(r.event_date.day, r.loads, r.bets) for r in found] == [(1, 4, 5)]
+    assert stored_rows(spark, landing) == sorted([*rows, ("2024-01-01", "b0", "late")])
+    assert compact_closed_days(spark, landing, journal).isEmpty()

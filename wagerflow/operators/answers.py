@@ -387,6 +387,39 @@ def answer_questions(
     return answers, appended
 
 
+def outdated_answers(cache: DataFrame, index: DataFrame) -> DataFrame:
+    """Hashes whose newest answer rests on text that the index no longer holds.
+
+    Each context item counts as ``kept`` if an index row has its source and
+    content, ``changed`` if only its source is there, else ``gone``. A context
+    that does not decode gives null counts; an empty one is never outdated.
+    """
+    newest = latest_cache(cache).select("q_hash", decode_context(F.col("context_json")).alias("context"))
+    item = F.explode("context").alias("item")
+    items = newest.select("q_hash", item).select("q_hash", "item.source", "item.content")
+    texts = index.select(F.col("source_uri").alias("_source"), F.col("content").alias("_content")).distinct()
+    sources = texts.select("_source", F.lit(True).alias("_listed")).distinct()
+    same_source = F.col("source").eqNullSafe(F.col("_source"))
+    same_text = same_source & F.col("content").eqNullSafe(F.col("_content"))
+    kept = F.coalesce("_kept", F.lit(False))
+    listed = F.coalesce("_listed", F.lit(False))
+    counted = (
+        items.join(texts.withColumn("_kept", F.lit(True)), same_text, "left")
+        .drop("_source", "_content")
+        .join(sources, same_source, "left")
+        .groupBy("q_hash")
+        .agg(
+            F.count_if(kept).alias("kept"),
+            F.count_if(~kept & listed).alias("changed"),
+            F.count_if(~kept & ~listed).alias("gone"),
+        )
+        .where("changed + gone > 0")
+    )
+    unknown = F.lit(None).cast("long")
+    unread = newest.where(F.col("context").isNull())
+    return counted.unionAll(unread.select("q_hash", *[unknown.alias(c) for c in ("kept", "changed", "gone")]))
+
+
 def cache_hit_rate(questions: DataFrame, cache: DataFrame) -> DataFrame:
     """Per UTC day of ``asked_ts``: answerable questions, those the cache held when asked, and the share.
 

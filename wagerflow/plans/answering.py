@@ -361,6 +361,21 @@ def refresh_stale_answers(
     )
 
 
+def withdraw_outdated_answers(spark: SparkSession, cache_path: str, index: DataFrame, kept_path: str) -> DataFrame:
+    """Write the cache to ``kept_path`` without the answers that rest on changed or deleted documents.
+
+    Returns the withdrawn hashes with the number of kept, changed and gone
+    context items. Every row of such a hash is left out, older ones too. The
+    cache at ``cache_path`` stays as it is, so that readers can switch over
+    when the new one is complete.
+    """
+    cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
+    outdated = materialize(answers.outdated_answers(cache, index), "outdated-answers")
+    hashes = outdated.select(F.col("q_hash").alias("_hash"))
+    cache.join(hashes, F.col("q_hash").eqNullSafe(F.col("_hash")), "left_anti").write.parquet(kept_path)
+    return outdated
+
+
 def cache_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitoring: per day, the share of questions the answer cache could answer when asked."""
     return answers.cache_hit_rate(
