@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
+from pyspark.sql import functions as F
 from wagerflow.plans.ingest import backfill_export_files, load_export_files
-from wagerflow.sources.files import read_text_files
+from wagerflow.sources.files import OPEN_COST, read_text_files, store_whole_files
 from wagerflow.sources.tables import read_landing
 
 
@@ -50,3 +52,27 @@ def test_only_newlines_end_a_line_and_whole_files_stay_unchanged(spark, scratch_
     assert {tuple(r) for r in read_text_files(spark, scratch_dir).collect()} >= {("a/1.txt", "x\r"), ("a/1.txt", "y z")}
     whole = {tuple(r) for r in read_text_files(spark, "file://" + scratch_dir, "*.txt", whole=True).collect()}
     assert whole == {("a/1.txt", "x\r\ny z\n"), ("2.txt", "﻿ \n\n")}
+
+
+def test_small_files_are_stored_by_few_tasks(spark, scratch_dir):
+    """The texts are made up for the test; one is not valid UTF-8, and one is compressed."""
+    folder = scratch_dir + "/files"
+    write(folder, {f"{i}.txt": f"text {i}\r\n" for i in range(1_000)} | {"sub/gz": "no ending", "b+ c.gz.txt": ""})
+    with open(folder + "/bad.txt", "wb") as out:
+        out.write(b"\xff\xc3 x")
+    with gzip.open(folder + "/packed.gz", "wb") as out:
+        out.write(b"packed text")
+    before = spark.conf.get(OPEN_COST)
+    spark.sparkContext.setJobGroup("small-files", "")
+    found = store_whole_files(spark, folder, "*.txt")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("small-files") for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get(OPEN_COST) == before
+    rows = lambda texts: sorted((r.file_name, bytes(r.value)) for r in texts.select("file_name", F.col("value").cast("binary").alias("value")).collect())
+    assert rows(found) == rows(read_text_files(spark, folder, "*.txt", whole=True))
+    everything = rows(store_whole_files(spark, folder))
+    assert everything == rows(read_text_files(spark, folder, whole=True))
+    assert ("packed.gz", b"packed text") in everything and len(everything) == 1_003  # an empty file has no row
+    assert store_whole_files(spark, folder, "missing/*").count() == 0

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from wagerflow.functions.models import Embedder
 from wagerflow.plans.answering import default_embedder
 from wagerflow.schemas import INDEX_SCHEMA
-from wagerflow.sources.files import read_text_files
+from wagerflow.sources.files import store_whole_files
 from wagerflow.sources.storage import materialize
 from wagerflow.sources.tables import read_existing, replace_partition, write_partitioned
 
@@ -45,10 +45,10 @@ def sync_document_index(
     hash of the source, and only buckets in which something changed are written.
     A stopped run is mended by the next one. ``buckets`` must stay the same.
     """
-    files = _digested(read_text_files(spark, documents_dir, pattern, whole=True), buckets)
+    files = _digested(store_whole_files(spark, documents_dir, pattern), buckets)
     index = read_existing(spark, index_path, STORED_INDEX)
     if index is None:
-        index = spark.createDataFrame([], STORED_INDEX)
+        index = spark.createDataFrame([], STORED_INDEX).limit(0)  # known to be empty, so no text is shuffled to join it
     key = ["source_uri", "digest", BUCKET]
     states = files.select(*key, F.lit(1).alias("n")).unionAll(index.select(*key, F.lit(-1)))
     uneven = states.groupBy(*key).agg(F.sum("n").alias("n")).where("n <> 0")
