@@ -15,7 +15,9 @@ from wagerflow.plans.compaction import compact_closed_days
 from wagerflow.plans.measures import refresh_daily_measures
 from wagerflow.plans.security import ACCESS_REVIEW_SQL, access_review, erase_user_data
 from wagerflow.schemas import LANDING_SCHEMA
-from wagerflow.sources.tables import create_landing_table, delete_rows, read_landing, write_landing
+from wagerflow.sources import tables
+from wagerflow.sources.storage import materialize
+from wagerflow.sources.tables import create_landing_table, delete_rows, read_landing, write_landing, write_partitioned
 from wagerflow.schemas import EVENT_DATE, LOAD_BATCH, STORED_LANDING_SCHEMA
 
 
@@ -52,6 +54,24 @@ def test_erasure_rewrites_only_what_holds_the_account(spark, scratch_dir):
     assert run() == {"live_bets": (0, 2), "bet_messages": (0, 3), "backfill_lines": (0, 2)}
 
 
+def test_deletion_neither_sorts_nor_shuffles_the_rows_it_keeps(spark, scratch_dir, monkeypatch):
+    landing, plans = scratch_dir + "/landing", []
+    create_landing_table(spark, landing)
+    write_landing(bets(spark, [(1, "u-1", "x", 1), (1, "u-2", "x", 1), (2, "u-1", "x", 1), (3, "u-1", "x", 1)]), landing, "a/ +%")
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(tables, "materialize", recorded)
+    monkeypatch.setattr(tables, "write_partitioned", lambda df, *where: (recorded(df, "checked"), write_partitioned(df, *where)))
+    assert delete_rows(spark, landing, STORED_LANDING_SCHEMA, [EVENT_DATE, LOAD_BATCH], F.col("user_id") == "u-1", ["game_id"]) == (3, 1)
+    assert {r.user_id for r in read_landing(spark, landing).collect()} == {"u-2"}
+    counting, keeping, writing = plans
+    assert "SortAggregate" not in counting
+    assert "hashpartitioning" not in keeping and "rangepartitioning" not in writing
+
+
 def test_daily_measures_follow_late_and_removed_bets(spark, scratch_dir):
     landing, stored = scratch_dir + "/landing", scratch_dir + "/measures"
     create_landing_table(spark, landing)
