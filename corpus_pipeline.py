@@ -6,6 +6,9 @@ documents that the stage before it kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagerflow.llm.common import read_table, stored
@@ -16,17 +19,35 @@ from wagerflow.llm.packing import default_ranks, pack_documents
 from wagerflow.llm.toxicity import drop_toxic
 
 
+#: Whole texts that a Python worker gets at once; Spark's 10,000 can take hundreds of MB.
+BATCH_ROWS = 1_000
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``stage`` with texts sent to Python ``BATCH_ROWS`` at a time.
+
+    The setting stays in the session, as the returned rows are computed later.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token rows of the documents; no table is needed."""
     return pack_documents(docs, default_ranks())
 
 
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("near duplicates", keep_one_per_group),
-    ("benchmark decontamination", drop_contaminated),
-    ("language mix", raise_to_weights),
-    ("token packing", pack),
+    ("toxicity", in_small_batches(drop_toxic)),
+    ("near duplicates", in_small_batches(keep_one_per_group)),
+    ("benchmark decontamination", in_small_batches(drop_contaminated)),
+    ("language mix", in_small_batches(raise_to_weights)),
+    ("token packing", in_small_batches(pack)),
 ]
 
 

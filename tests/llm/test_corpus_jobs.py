@@ -327,3 +327,19 @@ def test_stages_take_odd_documents_and_keep_clean_ones(spark):
                 ids = {r.doc_id for r in kept.collect()}
                 assert {1, 3, 4, 5, None} <= ids and (2 in ids) == (name != "near duplicates")
         assert (corpus_pipeline.STAGES[-1][1](spark, docs, tables).count() > 0) == (docs.count() > 0)
+
+
+def test_pipeline_stages_get_texts_in_small_batches(spark):
+    from corpus_pipeline import BATCH_ROWS, in_small_batches
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+
+    def sizes(spark, docs, tables_dir):
+        return docs.mapInPandas(lambda frames: (frame[:1].assign(id=len(frame)) for frame in frames), "id long")
+
+    try:
+        found = [r.id for r in in_small_batches(sizes)(spark, spark.range(0, 5_000, 1, 1), "").collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(found) == 5_000 and max(found) <= BATCH_ROWS
